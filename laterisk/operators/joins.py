@@ -30,3 +30,13 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     if len(rows) > max_rows:
         raise ValueError(f"{what} has more than {max_rows} rows; refusing to collect it")
     return rows
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and cut its lineage.
+
+    Used before an operator scans the same derived table several times: later passes read the
+    written files instead of recomputing shuffles, and a lost executor costs a re-read, not a
+    recomputation of the whole upstream plan.
+    """
+    return df.checkpoint(eager=True)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from laterisk.operators.joins import collect_bounded
+from laterisk.operators.joins import collect_bounded, materialize
 
 BUCKETS = 2048
 MAX_COLLECT = 20_000
@@ -88,16 +88,24 @@ def select_ranks(
             return result
         small = [s for s in open_searches if s.count <= max_collect]
         large = [s for s in open_searches if s.count > max_collect]
-        for s in small:
-            vals = collect_bounded(
-                scoped.where((F.col(key_col) == F.lit(s.key)) & F.col(value_col).between(s.lo, s.hi))
-                .select(value_col)
-                .orderBy(value_col),
-                max_collect,
-                "rank-search range",
+        if small:
+            # All small ranges are fetched in one job, tagged by search.
+            tag = F.lit(None).cast("int")
+            for i, s in reversed(list(enumerate(small))):
+                cond = (F.col(key_col) == F.lit(s.key)) & F.col(value_col).between(s.lo, s.hi)
+                tag = F.when(cond, F.lit(i)).otherwise(tag)
+            fetched = collect_bounded(
+                scoped.select(tag.alias("sid"), F.col(value_col).alias("v")).where(F.col("sid").isNotNull()),
+                sum(s.count for s in small),
+                "rank-search ranges",
             )
-            for r in s.ranks:
-                result[(s.key, r)] = vals[r - s.below - 1][0]
+            per_sid: dict[int, list] = {}
+            for row in fetched:
+                per_sid.setdefault(row["sid"], []).append(row["v"])
+            for i, s in enumerate(small):
+                vals = sorted(per_sid.get(i, []))
+                for r in s.ranks:
+                    result[(s.key, r)] = vals[r - s.below - 1]
         if not large:
             return result
         # One distributed pass refines every large search at once.
@@ -138,7 +146,7 @@ def exact_medians(df: DataFrame, columns: list[str], **kwargs) -> dict[str, floa
 
     Nulls are skipped; a column with no values has a null median.
     """
-    long = df.select(
+    long = materialize(df.select(*columns)).select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns])
         ).alias("_kv")

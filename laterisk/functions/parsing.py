@@ -20,7 +20,7 @@ INTEGRAL_PATTERN = r"^-?[0-9]+(\.0+)?$"
 def parse_date(c: str | Column) -> Column:
     """yyyy-MM-dd naming a real calendar day, else null."""
     t = clean_text(c)
-    return F.when(t.rlike(DATE_PATTERN), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def date_is_bad(c: str | Column) -> Column:

@@ -28,6 +28,7 @@ def city_info(weather: DataFrame) -> DataFrame:
 def _side(cities: DataFrame, key: str, prefix: str) -> DataFrame:
     return cities.select(
         F.col("city").alias(key),
+        F.lit(True).alias(f"{prefix}_known"),
         F.col("latitude").alias(f"{prefix}_lat"),
         F.col("longitude").alias(f"{prefix}_lon"),
         F.col("region").alias(f"{prefix}_region"),

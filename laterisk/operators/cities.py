@@ -25,7 +25,7 @@ def city_info(weather: DataFrame) -> DataFrame:
     return weather.groupBy("city").agg(*aggs)
 
 
-def _side(cities: DataFrame, key: str, prefix: str) -> DataFrame:
+def city_side(cities: DataFrame, key: str, prefix: str) -> DataFrame:
     return cities.select(
         F.col("city").alias(key),
         F.lit(True).alias(f"{prefix}_known"),
@@ -67,7 +67,7 @@ def with_geo(
     o_expr = F.trim(F.col(origin)) if trim_keys else F.col(origin)
     d_expr = F.trim(F.col(destination)) if trim_keys else F.col(destination)
     keyed = df.withColumns({o_key: o_expr, d_key: d_expr})
-    joined = keyed.join(_side(dim, o_key, "origin"), o_key, "left").join(_side(dim, d_key, "dest"), d_key, "left")
+    joined = keyed.join(city_side(dim, o_key, "origin"), o_key, "left").join(city_side(dim, d_key, "dest"), d_key, "left")
     return joined.withColumn(
         "distance_km", C.haversine_km("origin_lat", "origin_lon", "dest_lat", "dest_lon")
     ).drop(o_key, d_key)

@@ -19,7 +19,8 @@ from laterisk.plans.history import (
 )
 from laterisk.operators.predictions import latest_per_shipment
 from laterisk.operators.products import product_stats
-from laterisk.sources import tables
+from laterisk.session import work_path
+from laterisk.sources import predictions_csv, tables
 from laterisk.sources.schemas import CATEGORICAL_COLUMNS, PAYLOAD_COLUMNS
 
 # ---------------------------------------------------------------- shared inputs
@@ -66,8 +67,7 @@ parsed AS (
 ),
 typed AS (
   SELECT upload_id, line_no, received_at,
-    shipment_id AS raw_shipment_id, origin_city AS raw_origin_city, destination_city AS raw_destination_city,
-    logistics_company AS raw_logistics_company,
+    {raw_columns},
     nullif(trim(shipment_id), '') AS shipment_id, nullif(trim(product_id), '') AS product_id,
     nullif(trim(supplier_name), '') AS supplier_name, nullif(trim(origin_city), '') AS origin_city,
     nullif(trim(destination_city), '') AS destination_city, nullif(trim(logistics_company), '') AS logistics_company,
@@ -78,7 +78,7 @@ typed AS (
     CAST(regexp_extract(nullif(trim(quantity), ''), '^(-?[0-9]+)', 1) AS BIGINT) AS quantity,
     CAST(nullif(trim(shipping_cost_ngn), '') AS DOUBLE) AS shipping_cost_ngn
   FROM parsed WHERE reason IS NULL
-)"""
+)""".replace("{raw_columns}", ", ".join(f"{c} AS raw_{c}" for c in PAYLOAD_COLUMNS))
 
 NUMERIC_INPUTS_SQL = [
     "quantity",
@@ -576,3 +576,21 @@ WITH {SCORED_CTES}, {CONTRIB_CTE},
 sample AS (SELECT upload_id, line_no FROM scored ORDER BY upload_id, line_no LIMIT 200)
 SELECT c.* FROM contrib c JOIN sample USING (upload_id, line_no)
 """
+
+
+# ---------------------------------------------------------------- CSV output
+
+
+def predictions_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write scored lines with their uploaded text as header CSV files and read them back."""
+    s = scored_lines(spark, data_dir)
+    out = s.select("upload_id", "line_no", *[F.col(f"raw_{c}").alias(c) for c in PAYLOAD_COLUMNS], "pred_prob", "pred_delayed")
+    path = work_path(spark, "predictions-csv")
+    predictions_csv.write_predictions_csv(out, path)
+    return predictions_csv.read_predictions_csv(spark, path)
+
+
+PREDICTIONS_CSV_ROUNDTRIP_SQL = f"""
+WITH {SCORED_CTES}
+SELECT upload_id, line_no, {', '.join(f'raw_{c} AS {c}' for c in PAYLOAD_COLUMNS)}, pred_prob, pred_delayed FROM scored
+"""

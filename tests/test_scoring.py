@@ -30,3 +30,7 @@ CASES = [
 @pytest.mark.parametrize("name,fn,sql,keys", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf001, name, fn, sql, keys):
     assert_same(fn(spark, sf001), sql, sf001, keys)
+
+
+def test_predictions_csv_roundtrip(spark, sf001):
+    assert_same(S.predictions_csv_roundtrip(spark, sf001), S.PREDICTIONS_CSV_ROUNDTRIP_SQL, sf001, ["upload_id", "line_no"], tol=1e-12)

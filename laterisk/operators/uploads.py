@@ -32,15 +32,18 @@ def quarantine_report(lines: DataFrame) -> DataFrame:
     return with_parse_status(lines).select(*LINE_KEY, "ok", "reason", "bad_value")
 
 
-def typed_lines(lines: DataFrame, keep_raw: list[str] = ()) -> DataFrame:
+def typed_lines(lines: DataFrame, keep_raw: list[str] = (), good_only: bool = True) -> DataFrame:
     """Good lines as typed shipment rows: texts trimmed (blank → null), dates, numbers parsed.
 
-    ``keep_raw`` payload columns are also carried unchanged as ``raw_<column>``.
+    ``keep_raw`` payload columns are also carried unchanged as ``raw_<column>``. With
+    ``good_only=False`` every line is kept with its ``ok`` flag (bad values parse to null).
     """
-    good = with_parse_status(lines).where(F.col("ok"))
+    parsed = with_parse_status(lines)
+    good = parsed.where(F.col("ok")) if good_only else parsed
     return good.select(
         *LINE_KEY,
         "received_at",
+        *([] if good_only else ["ok"]),
         *[F.col(c).alias(f"raw_{c}") for c in keep_raw],
         *[C.clean_text(c).alias(c) for c in TEXT_COLUMNS],
         *[P.parse_date(c).alias(c) for c in ("ship_date", "expected_delivery_date", "actual_delivery_date")],

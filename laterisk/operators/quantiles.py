@@ -46,34 +46,44 @@ def _bucket_expr(value: Column, lo, hi, integral: bool, buckets: int) -> Column:
 
 
 def select_ranks(
-    long: DataFrame,
-    key_col: str,
-    value_col: str,
+    wide: DataFrame,
+    values: dict,
     ranks: dict,
     buckets: int = BUCKETS,
     max_collect: int = MAX_COLLECT,
-) -> dict:
-    """Value at each requested 1-based rank of ``value_col`` within each ``key_col`` group.
+) -> tuple[dict, dict]:
+    """Value at each requested 1-based rank of each value expression over the rows of ``wide``.
 
-    ``long`` holds (key, value) rows with non-null values; ``ranks`` maps key → ranks wanted.
-    Returns {(key, rank): value}. Keys must be few (features, label classes): each pass
-    returns at most ``buckets`` rows per open search.
+    ``values`` maps a key (feature name, label class…) to a column expression whose non-null
+    values are ranked; ``ranks`` maps key → ranks wanted. Returns ({(key, rank): value},
+    {key: non-null count}). Each pass evaluates every open search once per row, from its own
+    expression, and returns at most ``buckets`` rows per search.
     """
-    integral = isinstance(long.schema[value_col].dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType))
-    keys = list(ranks)
-    if not keys:
-        return {}
-    scoped = long.where(F.col(key_col).isin(keys))
-    stats = collect_bounded(
-        scoped.groupBy(key_col).agg(F.count(F.lit(1)).alias("n"), F.min(value_col).alias("lo"), F.max(value_col).alias("hi")),
-        10_000,
-        "rank-search keys",
-    )
+    keys = [k for k in ranks if k in values]
+    exprs = [values[k] for k in keys]
+    integral = {
+        k: isinstance(wide.select(e.alias("_v")).schema["_v"].dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType))
+        for k, e in zip(keys, exprs)
+    }
+    first = collect_bounded(
+        wide.agg(
+            *[F.count(e).alias(f"n{i}") for i, e in enumerate(exprs)],
+            *[F.min(e).alias(f"lo{i}") for i, e in enumerate(exprs)],
+            *[F.max(e).alias(f"hi{i}") for i, e in enumerate(exprs)],
+        ),
+        1,
+        "rank-search counts",
+    )[0]
+    counts = {k: first[f"n{i}"] for i, k in enumerate(keys)}
     searches = []
-    for row in stats:
-        wanted = sorted({r for r in ranks[row[key_col]] if 1 <= r <= row["n"]})
+    for i, k in enumerate(keys):
+        wanted = sorted({r for r in ranks[k] if 1 <= r <= counts[k]})
         if wanted:
-            searches.append(_Search(row[key_col], row["lo"], row["hi"], 0, row["n"], wanted))
+            searches.append(_Search(k, first[f"lo{i}"], first[f"hi{i}"], 0, counts[k], wanted))
+
+    def in_range(s: _Search) -> Column:
+        v = values[s.key]
+        return v.isNotNull() & (v >= F.lit(s.lo)) & (v <= F.lit(s.hi))
 
     result: dict = {}
     for _ in range(MAX_PASSES):
@@ -85,17 +95,20 @@ def select_ranks(
             else:
                 open_searches.append(s)
         if not open_searches:
-            return result
+            return result, counts
         small = [s for s in open_searches if s.count <= max_collect]
         large = [s for s in open_searches if s.count > max_collect]
         if small:
-            # All small ranges are fetched in one job, tagged by search.
-            tag = F.lit(None).cast("int")
-            for i, s in reversed(list(enumerate(small))):
-                cond = (F.col(key_col) == F.lit(s.key)) & F.col(value_col).between(s.lo, s.hi)
-                tag = F.when(cond, F.lit(i)).otherwise(tag)
+            # Every small range is fetched in one job, tagged by search.
+            as_long = any(integral[s.key] for s in small)
+            tagged = F.array(
+                *[
+                    F.when(in_range(s), F.struct(F.lit(i).alias("sid"), values[s.key].cast("long" if as_long else "double").alias("v")))
+                    for i, s in enumerate(small)
+                ]
+            )
             fetched = collect_bounded(
-                scoped.select(tag.alias("sid"), F.col(value_col).alias("v")).where(F.col("sid").isNotNull()),
+                wide.select(F.explode(tagged).alias("_t")).where(F.col("_t").isNotNull()).select("_t.sid", "_t.v"),
                 sum(s.count for s in small),
                 "rank-search ranges",
             )
@@ -107,19 +120,26 @@ def select_ranks(
                 for r in s.ranks:
                     result[(s.key, r)] = vals[r - s.below - 1]
         if not large:
-            return result
+            return result, counts
         # One distributed pass refines every large search at once.
-        sid = F.lit(None).cast("int")
-        bucket = F.lit(None).cast("int")
-        for i, s in reversed(list(enumerate(large))):
-            cond = (F.col(key_col) == F.lit(s.key)) & F.col(value_col).between(s.lo, s.hi)
-            sid = F.when(cond, F.lit(i)).otherwise(sid)
-            bucket = F.when(cond, _bucket_expr(F.col(value_col), s.lo, s.hi, integral, buckets)).otherwise(bucket)
+        cells_expr = F.array(
+            *[
+                F.when(
+                    in_range(s),
+                    F.struct(
+                        F.lit(i).alias("sid"),
+                        _bucket_expr(values[s.key], s.lo, s.hi, integral[s.key], buckets).alias("b"),
+                        (values[s.key].cast("long") if integral[s.key] else values[s.key].cast("double")).alias("v"),
+                    ),
+                )
+                for i, s in enumerate(large)
+            ]
+        )
         hist = collect_bounded(
-            scoped.select(sid.alias("sid"), bucket.alias("b"), F.col(value_col).alias("v"))
-            .where(F.col("sid").isNotNull())
-            .groupBy("sid", "b")
-            .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")),
+            wide.select(F.explode(cells_expr).alias("_c"))
+            .where(F.col("_c").isNotNull())
+            .groupBy("_c.sid", "_c.b")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("_c.v").alias("lo"), F.max("_c.v").alias("hi")),
             (buckets + 1) * len(large),
             "rank-search histogram",
         )
@@ -144,27 +164,21 @@ def select_ranks(
 def exact_medians(df: DataFrame, columns: list[str], **kwargs) -> dict[str, float | None]:
     """Interpolating median (mean of the two middle values for an even count) of each column.
 
-    Nulls are skipped; a column with no values has a null median.
+    Nulls are skipped; a column with no values has a null median. The input columns are
+    written once; every pass reads that copy.
     """
-    long = materialize(df.select(*columns)).select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns])
-        ).alias("_kv")
-    ).select("_kv.feature", "_kv.value").where(F.col("value").isNotNull())
-    counts = {
-        r["feature"]: r["n"]
-        for r in collect_bounded(long.groupBy("feature").agg(F.count(F.lit(1)).alias("n")), 10_000, "features")
-    }
-    wanted = {c: [(n + 1) // 2, n // 2 + 1] for c, n in counts.items() if n > 0}
-    found = select_ranks(long, "feature", "value", wanted, **kwargs)
+    wide = materialize(df.select(*[F.col(c).cast("double").alias(c) for c in columns]))
+    values = {c: F.col(c) for c in columns}
+    counts = collect_bounded(wide.agg(*[F.count(c).alias(c) for c in columns]), 1, "counts")[0]
+    wanted = {c: [(counts[c] + 1) // 2, counts[c] // 2 + 1] for c in columns if counts[c] > 0}
+    found, _ = select_ranks(wide, values, wanted, **kwargs)
     out: dict[str, float | None] = {}
     for c in columns:
-        n = counts.get(c, 0)
+        n = counts[c]
         if n == 0:
             out[c] = None
         else:
-            a, b = found[(c, (n + 1) // 2)], found[(c, n // 2 + 1)]
-            out[c] = (a + b) / 2.0
+            out[c] = (found[(c, (n + 1) // 2)] + found[(c, n // 2 + 1)]) / 2.0
     return out
 
 

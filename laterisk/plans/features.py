@@ -17,6 +17,7 @@ from laterisk.plans.history import (
     TEMPORAL_SELECT_SQL,
     city_dimension,
     current,
+    current_materialized,
 )
 from laterisk.sources.schemas import CATEGORICAL_COLUMNS, GEO_CATEGORICAL_COLUMNS
 
@@ -34,8 +35,8 @@ def fitted_vocabularies(spark: SparkSession, data_dir: str, cur: DataFrame | Non
 
 def training_features(spark: SparkSession, data_dir: str, extra: list[str] | None = None):
     """(current, base feature table) with product fills and vocabularies fitted on current rows."""
-    cur = current(spark, data_dir)
-    stats = products.product_stats(cur)
+    cur = current_materialized(spark, data_dir)
+    stats = materialize(products.product_stats(cur))
     fills = products.row_medians(cur, stats)
     vocab = encoding.vocabularies(cur, CATEGORICAL_COLUMNS)
     return cur, scaling.base_features(cur, stats, fills, vocab, extra)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laterisk.operators import cities, history, products
+from laterisk.operators.joins import materialize
 from laterisk.operators.quantiles import medians_frame
 from laterisk.sources import tables
 
@@ -21,6 +22,11 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.current_shipments(tables.read_shipments(spark, data_dir))
 
 
+def current_materialized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current table written once, for plans that scan it several times."""
+    return materialize(current(spark, data_dir))
+
+
 def city_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return cities.city_info(tables.read_city_weather(spark, data_dir))
 
@@ -165,7 +171,7 @@ def _median_rows_sql(source: str) -> str:
 
 def row_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median of each joined product statistic over shipment rows (training fill)."""
-    cur = current(spark, data_dir)
+    cur = current_materialized(spark, data_dir)
     return medians_frame(spark, products.row_medians(cur, products.product_stats(cur)))
 
 
@@ -186,7 +192,7 @@ PRODUCT_MEDIANS_SQL = f"WITH {CURRENT_CTE}, {PRODUCT_STATS_CTE} {_median_rows_sq
 
 def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product statistics per current shipment, gaps filled with the row-weighted medians."""
-    cur = current(spark, data_dir)
+    cur = current_materialized(spark, data_dir)
     stats = products.product_stats(cur)
     return products.product_features(cur, stats, products.row_medians(cur, stats))
 

@@ -10,7 +10,7 @@ from laterisk.operators.joins import materialize
 from laterisk.operators.products import product_stats, row_medians
 from laterisk.operators.quantiles import medians_frame
 from laterisk.plans.features import ALL_FEATURE_CTES, fitted_vocabularies, training_features
-from laterisk.plans.history import city_dimension, current
+from laterisk.plans.history import city_dimension, current_materialized
 from laterisk.session import work_path
 from laterisk.sources import state as state_io
 from laterisk.sources.schemas import CATEGORICAL_COLUMNS
@@ -49,7 +49,7 @@ def boosted_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fitted_state(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Every table the scorer needs, fitted on the current shipments and the weather feed."""
-    cur = current(spark, data_dir)
+    cur = current_materialized(spark, data_dir)
     stats = materialize(product_stats(cur))
     fills = row_medians(cur, stats)
     vocab = fitted_vocabularies(spark, data_dir, cur)

@@ -54,7 +54,7 @@ def feature_medians_approx(features: DataFrame, columns: list[str] = BASE_FEATUR
 
 
 def filled(features: DataFrame, medians: dict, columns: list[str]) -> list:
-    return [F.coalesce(F.col(c), F.lit(medians.get(c)).cast("double")).alias(c) for c in columns]
+    return [F.coalesce(quoted(c), F.lit(medians.get(c)).cast("double")).alias(c) for c in columns]
 
 
 def scaler_fit(features: DataFrame, medians: dict, columns: list[str] = BASE_FEATURES) -> DataFrame:
@@ -64,8 +64,8 @@ def scaler_fit(features: DataFrame, medians: dict, columns: list[str] = BASE_FEA
     """
     f = features.select(*filled(features, medians, columns))
     row = f.agg(
-        *[F.avg(c).alias(f"m_{i}") for i, c in enumerate(columns)],
-        *[F.stddev_pop(c).alias(f"s_{i}") for i, c in enumerate(columns)],
+        *[F.avg(quoted(c)).alias(f"m_{i}") for i, c in enumerate(columns)],
+        *[F.stddev_pop(quoted(c)).alias(f"s_{i}") for i, c in enumerate(columns)],
     )
     pairs = F.array(
         *[
@@ -80,12 +80,17 @@ def scaler_fit(features: DataFrame, medians: dict, columns: list[str] = BASE_FEA
     return row.select(F.explode(pairs).alias("s")).select("s.feature", "s.mean", "s.scale")
 
 
+def quoted(name: str):
+    """Column reference that survives dots and other punctuation in a feature name."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def scaled_columns(medians: dict, scaler: dict, columns: list[str]) -> list:
     """(x or its median − mean) / scale for each feature, as native expressions."""
     out = []
     for c in columns:
         mean, scale = scaler[c]
-        x = F.coalesce(F.col(c), F.lit(medians.get(c)).cast("double"))
+        x = F.coalesce(quoted(c), F.lit(medians.get(c)).cast("double"))
         out.append(((x - F.lit(mean).cast("double")) / F.lit(scale if scale else 1.0)).alias(c))
     return out
 

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from laterisk.operators import encoding, models, scaling
-from laterisk.operators.joins import materialize
+from laterisk.functions import columns as C
+from laterisk.operators import encoding, metrics, models, preprocess, scaling, split, treeshap
+from laterisk.operators import governance as G
+from laterisk.operators.history import with_labels
+from laterisk.operators.joins import collect_bounded, materialize
 from laterisk.operators.products import product_stats, row_medians
 from laterisk.operators.quantiles import medians_frame
 from laterisk.plans.features import ALL_FEATURE_CTES, fitted_vocabularies, training_features
 from laterisk.plans.history import city_dimension, current_materialized
+from laterisk.plans.scoring import good_lines
 from laterisk.session import work_path
+from laterisk.sources import governance_json
 from laterisk.sources import state as state_io
 from laterisk.sources.schemas import CATEGORICAL_COLUMNS
 
@@ -84,3 +92,160 @@ UNION ALL SELECT 'medians', {len(scaling.BASE_FEATURES)}
 UNION ALL SELECT 'scaler', {len(scaling.BASE_FEATURES)}
 UNION ALL SELECT 'feature_columns', {len(scaling.BASE_FEATURES)}
 """
+
+
+# ---------------------------------------------------------------- candidates and the training run
+
+CANDIDATES = [("LR_Base", "logistic", False), ("LR_Geo", "logistic", True), ("XGB_Base", "boosted", False), ("XGB_Geo", "boosted", True)]
+BOOSTED_TREES = 100
+
+
+def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current shipments with the exact 80/20 stratified ``in_test`` flag, written once."""
+    cur = current_materialized(spark, data_dir)
+    flag = split.held_out_flag(with_labels(cur))
+    return materialize(cur.withColumn("is_delayed", C.is_delayed()).withColumn("in_test", flag))
+
+
+def prepared(spark: SparkSession, data_dir: str, geo: bool, rows: DataFrame | None = None):
+    """(preprocessor fitted on training rows, standardised train rows, standardised test rows)."""
+    rows = rows if rows is not None else split_rows(spark, data_dir)
+    train, test = rows.where(~F.col("in_test")), rows.where(F.col("in_test"))
+    pre = preprocess.fit(train, city_dimension(spark, data_dir), geo)
+    return pre, materialize(preprocess.transform(pre, train)), materialize(preprocess.transform(pre, test))
+
+
+def _fit(kind: str, data: DataFrame, features: list[str], trees: int):
+    if kind == "logistic":
+        return models.fit_logistic(data, features)
+    return models.fit_boosted(data, features, trees=trees)
+
+
+def _positive_probability(model, data: DataFrame, features: list[str]) -> DataFrame:
+    out = model.transform(models.assemble(data, features))
+    return out.select("shipment_id", "is_delayed", vector_to_array("probability")[1].alias("pred_prob"))
+
+
+def candidate_scores(spark: SparkSession, data_dir: str, trees: int = BOOSTED_TREES):
+    """Fit the four candidates on the training rows; held-out scores and fitted pieces."""
+    rows = split_rows(spark, data_dir)
+    scored, fitted = [], {}
+    for geo in (False, True):
+        pre, train, test = prepared(spark, data_dir, geo, rows)
+        for name, kind, g in CANDIDATES:
+            if g != geo:
+                continue
+            model = _fit(kind, train, pre.columns, trees)
+            fitted[name] = (model, pre)
+            scored.append(_positive_probability(model, test, pre.columns).withColumn("candidate", F.lit(name)))
+    all_scores = scored[0]
+    for s in scored[1:]:
+        all_scores = all_scores.unionByName(s)
+    return materialize(all_scores), fitted
+
+
+def evaluation_table(scores: DataFrame) -> DataFrame:
+    """(candidate, feature_set, roc_auc, pr_auc, precision, recall, test_rows, test_positives)."""
+    auc = metrics.roc_auc(scores, "candidate")
+    ap = metrics.average_precision(scores, "candidate")
+    pr = metrics.precision_recall(metrics.confusion(scores, "candidate"), "candidate")
+    out = auc.join(ap, "candidate").join(pr, "candidate")
+    return out.select(
+        "candidate",
+        F.when(F.col("candidate").contains("Geo"), F.lit("Geo")).otherwise(F.lit("Base")).alias("feature_set"),
+        "roc_auc",
+        F.col("average_precision").alias("pr_auc"),
+        "precision",
+        "recall",
+        (F.col("positives") + F.col("negatives")).alias("test_rows"),
+        F.col("positives").alias("test_positives"),
+    )
+
+
+def evaluate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out ROC AUC, average precision, precision and recall of the four candidates."""
+    scores, _ = candidate_scores(spark, data_dir)
+    return evaluation_table(scores)
+
+
+def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered standardised feature vectors of training and held-out rows, base and geo."""
+    rows = split_rows(spark, data_dir)
+    parts = []
+    for geo in (False, True):
+        pre, train, test = prepared(spark, data_dir, geo, rows)
+        variant = "geo" if geo else "base"
+        for frame, in_test in ((train, False), (test, True)):
+            vec = models.assemble(frame, pre.columns)
+            parts.append(
+                vec.select(
+                    "shipment_id",
+                    F.lit(variant).alias("variant"),
+                    F.lit(in_test).alias("in_test"),
+                    "is_delayed",
+                    vector_to_array("features").alias("features"),
+                )
+            )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def train_delay_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Whole training run: split, features, four candidates, evaluation, governance decision,
+    fitted state and report written under ``output`` (a fresh work folder by default)."""
+    output = output or work_path(spark, "training-run")
+    scores, fitted = candidate_scores(spark, data_dir)
+    table = materialize(evaluation_table(scores))
+    evals = table.select(F.lit(0).cast("long").alias("run_id"), F.current_timestamp().alias("run_at"), *table.columns)
+    decided = G.decisions(evals)
+    winner = collect_bounded(decided, 1, "decision")[0]
+    narratives = G.selection_narratives(evals, decided)
+    governance_json.write_reports(governance_json.report_documents(evals, decided, narratives), os.path.join(output, "report"))
+    pre = fitted["LR_Geo" if winner["use_geo"] else "LR_Base"][1]
+    state_io.save_state(
+        spark,
+        {
+            "city_info": city_dimension(spark, data_dir),
+            "product_stats": pre.stats,
+            "vocabularies": pre.vocab,
+            "medians": medians_frame(spark, pre.medians),
+            "scaler": spark.createDataFrame(
+                [(f, *pre.scaler[c]) for f, c in zip(pre.features, pre.columns)], "feature string, mean double, scale double"
+            ),
+            "feature_columns": spark.createDataFrame(list(enumerate(pre.features)), "position int, feature string"),
+        },
+        os.path.join(output, "state"),
+    )
+    for name, (model, _) in fitted.items():
+        model.write().overwrite().save(os.path.join(output, "models", name))
+    return G.leaderboard(evals, decided).join(decided.select("run_id", "use_geo"), "run_id").drop("run_id")
+
+
+def _boosted_on_uploads(spark: SparkSession, data_dir: str):
+    """GBT (base features) fitted on the training rows, and upload lines prepared the same way."""
+    pre, train, _ = prepared(spark, data_dir, geo=False)
+    model = models.fit_boosted(train, pre.columns, trees=BOOSTED_TREES)
+    feats = preprocess.transform(pre, good_lines(spark, data_dir), keys=["upload_id", "line_no"])
+    data = materialize(models.assemble(feats, pre.columns))
+    return model, pre, data
+
+
+def model_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload lines scored by the boosted-tree candidate trained on the training split."""
+    model, _, data = _boosted_on_uploads(spark, data_dir)
+    out = model.transform(data)
+    return out.select(
+        "upload_id",
+        "line_no",
+        F.lit("XGB_Base").alias("model"),
+        vector_to_array("probability")[1].alias("pred_prob"),
+        (vector_to_array("probability")[1] >= 0.5).cast("int").alias("pred_delayed"),
+    )
+
+
+def tree_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact Shapley contribution of every feature to the boosted model's margin, per line."""
+    model, pre, data = _boosted_on_uploads(spark, data_dir)
+    return treeshap.contributions(data, model, pre.features, ["upload_id", "line_no"])

@@ -14,8 +14,9 @@ from laterisk.functions import columns as C
 from laterisk.sources.schemas import SHIPMENT_COLUMNS
 
 # Order that decides the current row of a shipment: latest load, then the greatest status text,
-# then the latest actual delivery date (nulls lowest); the remaining columns only make the
-# choice total, so reruns always pick the same row.
+# then the latest actual delivery date (nulls lowest). Rows tied on all three are ordered by the
+# remaining columns in table order, greatest first and nulls lowest, so the choice is total and
+# reruns always pick the same row (a row with a value beats a copy that lost it).
 _PRECEDENCE = ["loaded_at", "delivery_status", "actual_delivery_date"]
 
 

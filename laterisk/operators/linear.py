@@ -114,9 +114,11 @@ def term_z(term: Term, x: Column) -> Column:
 
 
 def margin(model: LinearModel, columns: list[str]) -> Column:
+    """Intercept plus the weighted standardised inputs; a term whose input and fill are both
+    missing contributes nothing (its product is null and is skipped, as a SQL sum would)."""
     total = F.lit(float(model.intercept))
     for t in model.terms:
-        total = total + F.lit(float(t.weight)) * term_z(t, term_input(t, columns))
+        total = total + F.coalesce(F.lit(float(t.weight)) * term_z(t, term_input(t, columns)), F.lit(0.0))
     return total
 
 

@@ -42,7 +42,11 @@ current AS (
     SELECT *, count(*) OVER (PARTITION BY shipment_id) AS versions,
            row_number() OVER (PARTITION BY shipment_id
              ORDER BY loaded_at DESC, delivery_status DESC NULLS LAST,
-                      actual_delivery_date DESC NULLS LAST) AS rn
+                      actual_delivery_date DESC NULLS LAST, product_id DESC NULLS LAST,
+                      supplier_name DESC NULLS LAST, origin_city DESC NULLS LAST,
+                      destination_city DESC NULLS LAST, ship_date DESC NULLS LAST,
+                      expected_delivery_date DESC NULLS LAST, quantity DESC NULLS LAST,
+                      shipping_cost_ngn DESC NULLS LAST, logistics_company DESC NULLS LAST) AS rn
     FROM (SELECT DISTINCT * FROM shipments)
   ) WHERE rn = 1
 )"""

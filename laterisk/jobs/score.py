@@ -2,8 +2,10 @@
 
     spark-submit -m laterisk.jobs.score --uploads <dir> --state <state dir> --output <dir> [--threshold 0.5]
 
-Reads the upload lines with an explicit schema, checks the payload columns are present, sets
-unparsable lines aside in ``<output>/quarantine`` with their reason, scores the good lines with
+Reads the upload lines with an explicit schema, checks the payload columns are present, flags
+uploads whose required columns are empty on every line (``<output>/upload_checks``), sets
+unparsable lines aside in ``<output>/quarantine`` with their reason, writes the typed good lines
+(``<output>/good_lines``), scores them with
 the newest committed state (product statistics, city table, model weights) and writes
 ``<output>/predictions`` (Parquet) and ``<output>/predictions_csv`` (header CSV) with the
 uploaded columns passed through unchanged.
@@ -29,10 +31,15 @@ def score_job(spark, upload_path: str, state_dir: str, output: str, threshold: f
     check_columns(raw)
     state = state_io.load_state(spark, state_dir, ["product_stats", "city_info", "model_weights"])
     model = linear.latest_model(state["model_weights"])
+    uploads.schema_check(raw).write.mode("overwrite").parquet(os.path.join(output, "upload_checks"))
     lines = uploads.distinct_lines(raw)
     bad = uploads.with_parse_status(lines).where(~F.col("ok")).select("upload_id", "line_no", "received_at", "reason", "bad_value")
     bad.write.mode("overwrite").parquet(os.path.join(output, "quarantine"))
     typed = uploads.typed_lines(lines, keep_raw=PAYLOAD_COLUMNS)
+    typed.drop(*[f"raw_{c}" for c in PAYLOAD_COLUMNS]).write.mode("overwrite").parquet(os.path.join(output, "good_lines"))
+    typed = spark.read.parquet(os.path.join(output, "good_lines")).join(
+        lines.select("upload_id", "line_no", *[F.col(c).alias(f"raw_{c}") for c in PAYLOAD_COLUMNS]), ["upload_id", "line_no"]
+    )
     scored = linear.score(linear.with_model_inputs(typed, state["product_stats"], state["city_info"]), model, threshold)
     preds = scored.select(
         "upload_id", "line_no", *[F.col(f"raw_{c}").alias(c) for c in PAYLOAD_COLUMNS], "model_version", "pred_prob", "pred_delayed"

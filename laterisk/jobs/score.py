@@ -36,10 +36,9 @@ def score_job(spark, upload_path: str, state_dir: str, output: str, threshold: f
     bad = uploads.with_parse_status(lines).where(~F.col("ok")).select("upload_id", "line_no", "received_at", "reason", "bad_value")
     bad.write.mode("overwrite").parquet(os.path.join(output, "quarantine"))
     typed = uploads.typed_lines(lines, keep_raw=PAYLOAD_COLUMNS)
-    typed.drop(*[f"raw_{c}" for c in PAYLOAD_COLUMNS]).write.mode("overwrite").parquet(os.path.join(output, "good_lines"))
-    typed = spark.read.parquet(os.path.join(output, "good_lines")).join(
-        lines.select("upload_id", "line_no", *[F.col(c).alias(f"raw_{c}") for c in PAYLOAD_COLUMNS]), ["upload_id", "line_no"]
-    )
+    # typed values beside the uploaded text (raw_*); scoring reads this written copy
+    typed.write.mode("overwrite").parquet(os.path.join(output, "good_lines"))
+    typed = spark.read.parquet(os.path.join(output, "good_lines"))
     scored = linear.score(linear.with_model_inputs(typed, state["product_stats"], state["city_info"]), model, threshold)
     preds = scored.select(
         "upload_id", "line_no", *[F.col(f"raw_{c}").alias(c) for c in PAYLOAD_COLUMNS], "model_version", "pred_prob", "pred_delayed"

@@ -33,10 +33,19 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and cut its lineage.
+    """Write ``df`` as Parquet under the session's checkpoint folder and read it back.
 
     Used before an operator scans the same derived table several times: later passes read the
-    written files instead of recomputing shuffles, and a lost executor costs a re-read, not a
-    recomputation of the whole upstream plan.
+    written files (compressed, with column pruning) instead of recomputing shuffles, and a lost
+    executor costs a re-read, not a recomputation of the whole upstream plan.
     """
+    from laterisk.session import work_path
+
+    path = work_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def materialize_in_place(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint that keeps ``df``'s partitions and their row order."""
     return df.checkpoint(eager=True)

@@ -45,12 +45,28 @@ def _bucket_expr(value: Column, lo, hi, integral: bool, buckets: int) -> Column:
     return F.least(F.floor((value - F.lit(lo)) / F.lit(width) * F.lit(float(buckets))), F.lit(buckets - 1)).cast("int")
 
 
+def range_stats(wide: DataFrame, values: dict) -> dict:
+    """{n_<key>, lo_<key>, hi_<key>} of every value expression, in one aggregation."""
+    keys = list(values)
+    row = collect_bounded(
+        wide.agg(
+            *[F.count(values[k]).alias(f"n{i}") for i, k in enumerate(keys)],
+            *[F.min(values[k]).alias(f"lo{i}") for i, k in enumerate(keys)],
+            *[F.max(values[k]).alias(f"hi{i}") for i, k in enumerate(keys)],
+        ),
+        1,
+        "rank-search counts",
+    )[0]
+    return {f"{p}_{k}": row[f"{p}{i}"] for i, k in enumerate(keys) for p in ("n", "lo", "hi")}
+
+
 def select_ranks(
     wide: DataFrame,
     values: dict,
     ranks: dict,
     buckets: int = BUCKETS,
     max_collect: int = MAX_COLLECT,
+    first: dict | None = None,
 ) -> tuple[dict, dict]:
     """Value at each requested 1-based rank of each value expression over the rows of ``wide``.
 
@@ -65,15 +81,8 @@ def select_ranks(
         k: isinstance(wide.select(e.alias("_v")).schema["_v"].dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType))
         for k, e in zip(keys, exprs)
     }
-    first = collect_bounded(
-        wide.agg(
-            *[F.count(e).alias(f"n{i}") for i, e in enumerate(exprs)],
-            *[F.min(e).alias(f"lo{i}") for i, e in enumerate(exprs)],
-            *[F.max(e).alias(f"hi{i}") for i, e in enumerate(exprs)],
-        ),
-        1,
-        "rank-search counts",
-    )[0]
+    first = first if first is not None else range_stats(wide, dict(zip(keys, exprs)))
+    first = {f"{p}{i}": first[f"{p}_{k}"] for i, k in enumerate(keys) for p in ("n", "lo", "hi")}
     counts = {k: first[f"n{i}"] for i, k in enumerate(keys)}
     searches = []
     for i, k in enumerate(keys):
@@ -169,9 +178,10 @@ def exact_medians(df: DataFrame, columns: list[str], **kwargs) -> dict[str, floa
     """
     wide = materialize(df.select(*[F.col(c).cast("double").alias(c) for c in columns]))
     values = {c: F.col(c) for c in columns}
-    counts = collect_bounded(wide.agg(*[F.count(c).alias(c) for c in columns]), 1, "counts")[0]
+    first = range_stats(wide, values)
+    counts = {c: first[f"n_{c}"] for c in columns}
     wanted = {c: [(counts[c] + 1) // 2, counts[c] // 2 + 1] for c in columns if counts[c] > 0}
-    found, _ = select_ranks(wide, values, wanted, **kwargs)
+    found, _ = select_ranks(wide, values, wanted, first=first, **kwargs)
     out: dict[str, float | None] = {}
     for c in columns:
         n = counts[c]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from laterisk.operators.joins import collect_bounded, materialize
+from laterisk.operators.joins import collect_bounded, materialize, materialize_in_place
 
 
 def running_aggregates(
@@ -33,7 +33,9 @@ def running_aggregates(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = ([group] if group else []) + list(order_cols)
-    ranged = materialize(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys))
+    # the input is written first so that the range sampling pass and the shuffle read it
+    # instead of each recomputing the upstream plan
+    ranged = materialize_in_place(materialize(df).repartitionByRange(n, *keys).sortWithinPartitions(*keys))
     gcol = F.col(group) if group else F.lit(0)
     totals = collect_bounded(
         ranged.groupBy(F.spark_partition_id().alias("pid"), gcol.alias("g")).agg(

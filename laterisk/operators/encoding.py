@@ -52,7 +52,7 @@ def one_hot_long(df: DataFrame, vocab: DataFrame, columns: list[str], keys: list
     """
     dim = bounded_dimension(vocab.where(F.col("code") > 0).select("column", "value"))
     long = _long(df, columns, keys, False).where(F.col("value").isNotNull())
-    return long.join(dim, ["column", "value"], "left_semi")
+    return long.join(dim, ["column", "value"], "left_semi").select(*keys, "column", "value")
 
 
 def one_hot_per_batch(lines: DataFrame, columns: list[str], batch: str, keys: list[str]) -> DataFrame:
@@ -63,7 +63,8 @@ def one_hot_per_batch(lines: DataFrame, columns: list[str], batch: str, keys: li
     """
     long = _long(lines, columns, keys, False).where(F.col("value").isNotNull())
     firsts = long.groupBy(batch, "column").agg(F.min("value").alias("_first"))
-    return long.join(firsts, [batch, "column"]).where(F.col("value") != F.col("_first")).drop("_first")
+    kept = long.join(firsts, [batch, "column"]).where(F.col("value") != F.col("_first"))
+    return kept.select(*keys, "column", "value")
 
 
 def unseen_values(lines: DataFrame, vocab: DataFrame, columns: list[str], batch: str) -> DataFrame:

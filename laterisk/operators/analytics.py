@@ -219,3 +219,17 @@ def weather_delay_by_condition(labelled: DataFrame, weather: DataFrame) -> DataF
         F.avg(F.col("is_delayed").cast("double")).alias("delay_rate"),
         F.avg(F.when(F.col("_matched"), F.col("rainfall_mm"))).alias("mean_rainfall_mm"),
     )
+
+
+def carrier_route_matrix(labelled: DataFrame) -> DataFrame:
+    """Per carrier and stored route (both cities known): volume, delay rate and mean delay days,
+    to compare carriers on the same lanes. One aggregation with map-side combine."""
+    return (
+        labelled.where(F.col("origin_city").isNotNull() & F.col("destination_city").isNotNull())
+        .groupBy("logistics_company", "origin_city", "destination_city")
+        .agg(
+            F.count(F.lit(1)).alias("shipments"),
+            F.avg(F.col("is_delayed").cast("double")).alias("delay_rate"),
+            F.avg(F.col("delay_days").cast("double")).alias("mean_delay_days"),
+        )
+    )

@@ -155,3 +155,17 @@ j AS (SELECT l.is_delayed, w.condition, w.rainfall_mm, w.city IS NOT NULL AS mat
 SELECT condition, count(*) AS shipments, avg(CAST(is_delayed AS DOUBLE)) AS delay_rate, avg(rainfall_mm) FILTER (WHERE matched) AS mean_rainfall_mm
 FROM j GROUP BY condition
 """
+
+
+def carrier_route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, delay rate and mean delay days per carrier on each stored route."""
+    return A.carrier_route_matrix(_labelled(spark, data_dir))
+
+
+CARRIER_ROUTE_MATRIX_SQL = f"""
+WITH {CURRENT_CTE}, {LABELS_CTE}
+SELECT logistics_company, origin_city, destination_city, count(*) AS shipments,
+  avg(CAST(is_delayed AS DOUBLE)) AS delay_rate, avg(CAST(delay_days AS DOUBLE)) AS mean_delay_days
+FROM labelled WHERE origin_city IS NOT NULL AND destination_city IS NOT NULL
+GROUP BY 1, 2, 3
+"""

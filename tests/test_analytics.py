@@ -16,6 +16,7 @@ CASES = [
     ("late_loads", A.late_loads, A.LATE_LOADS_SQL, None),
     ("data_quality_summary", A.data_quality_summary, A.DATA_QUALITY_SUMMARY_SQL, ["check"]),
     ("weather_delay_by_condition", A.weather_delay_by_condition, A.WEATHER_DELAY_BY_CONDITION_SQL, ["condition"]),
+    ("carrier_route_matrix", A.carrier_route_matrix, A.CARRIER_ROUTE_MATRIX_SQL, ["logistics_company", "origin_city", "destination_city"]),
 ]
 
 

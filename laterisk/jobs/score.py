@@ -23,11 +23,18 @@ from laterisk.operators import linear, uploads
 from laterisk.sources import predictions_csv
 from laterisk.sources import state as state_io
 from laterisk.sources.schemas import PAYLOAD_COLUMNS, SHIPMENT_UPLOADS
-from laterisk.sources.tables import check_columns
+from laterisk.sources.tables import check_columns, read_upload_csv
 
 
-def score_job(spark, upload_path: str, state_dir: str, output: str, threshold: float = 0.5) -> None:
-    raw = spark.read.schema(SHIPMENT_UPLOADS).parquet(upload_path)
+def score_job(
+    spark, upload_path: str, state_dir: str, output: str, threshold: float = 0.5, csv_upload: tuple | None = None
+) -> None:
+    """Score a folder of upload lines (Parquet), or one uploaded CSV file when ``csv_upload`` is
+    (upload_id, received_at)."""
+    if csv_upload is not None:
+        raw = read_upload_csv(spark, upload_path, *csv_upload)
+    else:
+        raw = spark.read.schema(SHIPMENT_UPLOADS).parquet(upload_path)
     check_columns(raw)
     state = state_io.load_state(spark, state_dir, ["product_stats", "city_info", "model_weights"])
     model = linear.latest_model(state["model_weights"])
@@ -54,8 +61,18 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--state", required=True)
     ap.add_argument("--output", required=True)
     ap.add_argument("--threshold", type=float, default=0.5)
+    ap.add_argument("--csv", action="store_true", help="the upload is one CSV file with a header")
+    ap.add_argument("--upload-id", type=int, default=0)
+    ap.add_argument("--received-at", default=None, help="arrival time of a CSV upload (default: now)")
     args = ap.parse_args(argv)
-    score_job(session("laterisk-score"), args.uploads, args.state, args.output, args.threshold)
+    spark = session("laterisk-score")
+    csv_upload = None
+    if args.csv:
+        import datetime as dt
+
+        received = args.received_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
+        csv_upload = (args.upload_id, received)
+    score_job(spark, args.uploads, args.state, args.output, args.threshold, csv_upload)
 
 
 if __name__ == "__main__":

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from laterisk.sources.schemas import PAYLOAD_COLUMNS, TABLE_SCHEMAS
 
@@ -49,3 +50,23 @@ def check_columns(df: DataFrame, required: list[str] | None = None) -> None:
     missing = [c for c in required if c not in df.columns]
     if missing:
         raise ValueError(f"input lacks required columns: {', '.join(missing)}")
+
+
+def read_upload_csv(spark: SparkSession, path: str, upload_id: int, received_at) -> DataFrame:
+    """One uploaded CSV file (header, comma, UTF-8) as upload lines with 0-based ``line_no``.
+
+    Columns are matched by their header names (in any order) and read as text without type
+    inference, so parsing and quarantine follow the same rules as any other upload; a missing
+    payload column fails clearly. Line numbers follow the file order; an upload batch is one
+    file of bounded size, so numbering it is a window over that batch only.
+    """
+    raw = spark.read.option("header", True).option("multiLine", True).option("encoding", "UTF-8").csv(path)
+    check_columns(raw)
+    raw = raw.withColumn("_pos", F.monotonically_increasing_id())
+    line_no = (F.row_number().over(Window.orderBy("_pos")) - 1).cast("int")
+    return raw.select(
+        F.lit(upload_id).cast("long").alias("upload_id"),
+        F.lit(received_at).cast("timestamp").alias("received_at"),
+        line_no.alias("line_no"),
+        *[F.col(c).cast("string").alias(c) for c in PAYLOAD_COLUMNS],
+    )

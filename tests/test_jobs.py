@@ -101,3 +101,31 @@ def test_prediction_merge_order_does_not_matter(spark, sf0001, tmp_path):
     got = sorted(tuple(r) for r in keyed_tables.read_current(spark, table).select(*cols).collect())
     want = sorted(tuple(r) for r in prediction_upsert(spark, sf0001).select(*cols).collect())
     assert got == want
+
+
+def test_score_job_reads_an_uploaded_csv_file(spark, sf0001, tmp_path):
+    import csv
+
+    state = str(tmp_path / "state")
+    _state(spark, sf0001, state)
+    path = tmp_path / "upload.csv"
+    # made-up upload lines for the test, including a blank-padded city, a bad date and an empty quantity
+    rows = [
+        ["SH9", "SKU0010000197", "Granite Row Mart", " Brightwater ", "Oduma", "2024-01-21", "2024-02-03", "2024-02-04", "43", "32752.99", "Greenmile Post", "delivered"],
+        ["SH10", "", "Oakline Traders", "Kelvara", "Velmont", "16/02/2024", "2024-02-20", "", "", "NGN 100", "Lumen Cargo", "delayed"],
+        ["SH11", "SKU0010000013", "Crestfield Wholesale", "Amberport", "Wexhollow", "2024-08-31", "2024-09-08", "", "151.0", "88801.99", "Tandem Haulage", "in_transit"],
+    ]
+    from laterisk.sources.schemas import PAYLOAD_COLUMNS
+
+    order = list(reversed(range(len(PAYLOAD_COLUMNS))))  # columns in another order than the table's
+    with open(path, "w", newline="", encoding="utf-8") as fh:
+        w = csv.writer(fh)
+        w.writerow([PAYLOAD_COLUMNS[i] for i in order])
+        w.writerows([[r[i] for i in order] for r in rows])
+    out = str(tmp_path / "out")
+    score_job(spark, str(path), state, out, csv_upload=(7, "2024-03-01 10:00:00"))
+    preds = {r["line_no"]: r for r in spark.read.parquet(os.path.join(out, "predictions")).collect()}
+    assert sorted(preds) == [0, 2]
+    assert preds[0]["origin_city"] == " Brightwater " and 0.0 < preds[0]["pred_prob"] < 1.0
+    bad = spark.read.parquet(os.path.join(out, "quarantine")).collect()
+    assert [(r["line_no"], r["reason"], r["bad_value"]) for r in bad] == [(1, "ship_date", "16/02/2024")]

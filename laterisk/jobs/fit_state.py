@@ -1,6 +1,6 @@
 """Fit the scoring state from the delivery history and weather feed, and publish it.
 
-    spark-submit -m laterisk.jobs.fit_state --data <tables dir> --state <state dir>
+    python -m laterisk.jobs.fit_state --data <tables dir> --state <state dir>
 
 Writes a new committed version of: city_info, product_stats, vocabularies, medians, scaler,
 feature_columns and the published model weights.

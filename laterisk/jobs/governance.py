@@ -1,6 +1,6 @@
 """Write the governance report of every training run as JSON documents.
 
-    spark-submit -m laterisk.jobs.governance --metrics <candidate_metrics parquet> --output <dir>
+    python -m laterisk.jobs.governance --metrics <candidate_metrics parquet> --output <dir>
 
 One document per run: the geo decision and its sentence, the winning candidate with its headline
 metrics and the selection sentence, and every candidate's metrics (nulls left out).

@@ -1,6 +1,6 @@
 """Merge newly loaded delivery-history rows into the current-shipments table.
 
-    spark-submit -m laterisk.jobs.merge_history --loads <parquet of new loads> --table <table dir>
+    python -m laterisk.jobs.merge_history --loads <parquet of new loads> --table <table dir>
 
 Newer loads replace older rows of the same shipment; rerunning after a stop, or merging rows
 already merged, leaves the table unchanged.

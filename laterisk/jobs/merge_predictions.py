@@ -1,6 +1,6 @@
 """Merge scored upload lines into the predictions table keyed by shipment_id.
 
-    spark-submit -m laterisk.jobs.merge_predictions --predictions <scored lines> --table <table dir>
+    python -m laterisk.jobs.merge_predictions --predictions <scored lines> --table <table dir>
 
 Lines are logged once per (upload_id, line_no); the published table keeps, per uploaded
 shipment id, the line with the latest received_at, then the highest upload_id and line_no.

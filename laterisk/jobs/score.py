@@ -1,6 +1,6 @@
 """Batch scoring of uploaded shipment lines with the newest published linear model.
 
-    spark-submit -m laterisk.jobs.score --uploads <dir> --state <state dir> --output <dir> [--threshold 0.5]
+    python -m laterisk.jobs.score --uploads <dir> --state <state dir> --output <dir> [--threshold 0.5]
 
 Reads the upload lines with an explicit schema, checks the payload columns are present, flags
 uploads whose required columns are empty on every line (``<output>/upload_checks``), sets

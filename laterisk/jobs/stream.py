@@ -1,6 +1,6 @@
 """Streaming scorer: scores upload files as they land in an inbox folder.
 
-    spark-submit -m laterisk.jobs.stream --inbox <dir> --state <state dir> --output <dir> --checkpoint <dir>
+    python -m laterisk.jobs.stream --inbox <dir> --state <state dir> --output <dir> --checkpoint <dir>
 
 The fitted state is fixed for the run. Progress is checkpointed: a restart resumes after the
 last committed micro-batch and appends to ``<output>/predictions``; bad lines go to

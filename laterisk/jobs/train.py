@@ -2,7 +2,7 @@
 features fitted on the training rows, fit the four candidates, evaluate them on the held-out
 rows, decide on geographic features, and persist state, models and the governance report.
 
-    spark-submit -m laterisk.jobs.train --data <tables dir> --output <dir>
+    python -m laterisk.jobs.train --data <tables dir> --output <dir>
 """
 
 from __future__ import annotations

@@ -18,7 +18,8 @@ PRODUCT_FEATURES = [
 
 
 def product_stats(current: DataFrame) -> DataFrame:
-    """Frequency, mean quantity, cost and planned lead time, and delay rate per product_id.
+    """Frequency, mean quantity, cost and planned lead time, and delay rate per product_id,
+    plus ``shipments`` (current shipments of the product, the weight of row-weighted medians).
 
     One hash aggregation; the partial (map-side) step combines a hot product's rows on every
     executor before the shuffle, so a product holding a large share of rows costs no more than
@@ -34,6 +35,7 @@ def product_stats(current: DataFrame) -> DataFrame:
             F.avg("shipping_cost_ngn").alias("product_avg_cost"),
             F.avg(C.planned_delay().cast("double")).alias("product_avg_planned_delay"),
             F.avg(C.is_delayed().cast("double")).alias("product_delay_rate"),
+            F.count(F.lit(1)).alias("shipments"),
         )
     )
 
@@ -50,9 +52,18 @@ def with_product_stats(df: DataFrame, stats: DataFrame, key: str | None = None)
 
 
 def row_medians(current: DataFrame, stats: DataFrame) -> dict[str, float | None]:
-    """Median of each joined statistic over shipment rows (a product counts once per shipment)."""
-    joined = with_product_stats(current.select("product_id"), stats)
-    return exact_medians(joined, PRODUCT_FEATURES)
+    """Median of each joined statistic over shipment rows (a product counts once per shipment).
+
+    Every current shipment of a product carries that product's statistics, and shipments
+    without a product (or statistic) carry nulls, which medians skip; so the row-weighted median
+    is the median over the product table with each product weighted by its shipment count —
+    one row per product is ranked instead of one row per shipment, and no join is needed.
+    ``current`` is kept in the signature for callers whose statistics lack the counts.
+    """
+    if "shipments" not in stats.columns:
+        counts = current.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.count(F.lit(1)).alias("shipments"))
+        stats = stats.join(counts, "product_id")
+    return exact_medians(stats, PRODUCT_FEATURES, weight="shipments")
 
 
 def product_medians(stats: DataFrame) -> dict[str, float | None]:

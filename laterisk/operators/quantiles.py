@@ -30,9 +30,10 @@ class _Search:
     key: object
     lo: object
     hi: object
-    below: int  # values of the key strictly below ``lo``
-    count: int  # values of the key within [lo, hi]
+    below: int  # (weighted) values of the key strictly below ``lo``
+    count: int  # (weighted) values of the key within [lo, hi]
     ranks: list = field(default_factory=list)  # 1-based ranks over the whole key
+    rows: int = 0  # rows within [lo, hi] (equals ``count`` without weights)
 
 
 def _bucket_expr(value: Column, lo, hi, integral: bool, buckets: int) -> Column:
@@ -45,19 +46,25 @@ def _bucket_expr(value: Column, lo, hi, integral: bool, buckets: int) -> Column:
     return F.least(F.floor((value - F.lit(lo)) / F.lit(width) * F.lit(float(buckets))), F.lit(buckets - 1)).cast("int")
 
 
-def range_stats(wide: DataFrame, values: dict) -> dict:
-    """{n_<key>, lo_<key>, hi_<key>} of every value expression, in one aggregation."""
+def _weight_of(value: Column, weight: Column | None) -> Column:
+    return F.when(value.isNotNull(), F.lit(1) if weight is None else weight)
+
+
+def range_stats(wide: DataFrame, values: dict, weight: Column | None = None) -> dict:
+    """{n_<key>, r_<key>, lo_<key>, hi_<key>} of every value expression, in one aggregation:
+    weighted count, row count and range."""
     keys = list(values)
     row = collect_bounded(
         wide.agg(
-            *[F.count(values[k]).alias(f"n{i}") for i, k in enumerate(keys)],
+            *[F.sum(_weight_of(values[k], weight)).alias(f"n{i}") for i, k in enumerate(keys)],
+            *[F.count(values[k]).alias(f"r{i}") for i, k in enumerate(keys)],
             *[F.min(values[k]).alias(f"lo{i}") for i, k in enumerate(keys)],
             *[F.max(values[k]).alias(f"hi{i}") for i, k in enumerate(keys)],
         ),
         1,
         "rank-search counts",
     )[0]
-    return {f"{p}_{k}": row[f"{p}{i}"] for i, k in enumerate(keys) for p in ("n", "lo", "hi")}
+    return {f"{p}_{k}": (row[f"{p}{i}"] if p not in ("n", "r") else int(row[f"{p}{i}"] or 0)) for i, k in enumerate(keys) for p in ("n", "r", "lo", "hi")}
 
 
 def select_ranks(
@@ -67,12 +74,14 @@ def select_ranks(
     buckets: int = BUCKETS,
     max_collect: int = MAX_COLLECT,
     first: dict | None = None,
+    weight: Column | None = None,
 ) -> tuple[dict, dict]:
     """Value at each requested 1-based rank of each value expression over the rows of ``wide``.
 
     ``values`` maps a key (feature name, label class…) to a column expression whose non-null
-    values are ranked; ``ranks`` maps key → ranks wanted. Returns ({(key, rank): value},
-    {key: non-null count}). Each pass evaluates every open search once per row, from its own
+    values are ranked; ``ranks`` maps key → ranks wanted. With ``weight``, every row counts as
+    that many values (a frequency), so a table of distinct values with their counts ranks the
+    same as the expanded rows. Returns ({(key, rank): value}, {key: non-null count}). Each pass evaluates every open search once per row, from its own
     expression, and returns at most ``buckets`` rows per search.
     """
     keys = [k for k in ranks if k in values]
@@ -81,14 +90,14 @@ def select_ranks(
         k: isinstance(wide.select(e.alias("_v")).schema["_v"].dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType))
         for k, e in zip(keys, exprs)
     }
-    first = first if first is not None else range_stats(wide, dict(zip(keys, exprs)))
-    first = {f"{p}{i}": first[f"{p}_{k}"] for i, k in enumerate(keys) for p in ("n", "lo", "hi")}
+    first = first if first is not None else range_stats(wide, dict(zip(keys, exprs)), weight)
+    first = {f"{p}{i}": first[f"{p}_{k}"] for i, k in enumerate(keys) for p in ("n", "r", "lo", "hi")}
     counts = {k: first[f"n{i}"] for i, k in enumerate(keys)}
     searches = []
     for i, k in enumerate(keys):
         wanted = sorted({r for r in ranks[k] if 1 <= r <= counts[k]})
         if wanted:
-            searches.append(_Search(k, first[f"lo{i}"], first[f"hi{i}"], 0, counts[k], wanted))
+            searches.append(_Search(k, first[f"lo{i}"], first[f"hi{i}"], 0, counts[k], wanted, first[f"r{i}"]))
 
     def in_range(s: _Search) -> Column:
         v = values[s.key]
@@ -105,29 +114,41 @@ def select_ranks(
                 open_searches.append(s)
         if not open_searches:
             return result, counts
-        small = [s for s in open_searches if s.count <= max_collect]
-        large = [s for s in open_searches if s.count > max_collect]
+        small = [s for s in open_searches if s.rows <= max_collect]
+        large = [s for s in open_searches if s.rows > max_collect]
         if small:
             # Every small range is fetched in one job, tagged by search.
             as_long = any(integral[s.key] for s in small)
             tagged = F.array(
                 *[
-                    F.when(in_range(s), F.struct(F.lit(i).alias("sid"), values[s.key].cast("long" if as_long else "double").alias("v")))
+                    F.when(
+                        in_range(s),
+                        F.struct(
+                            F.lit(i).alias("sid"),
+                            values[s.key].cast("long" if as_long else "double").alias("v"),
+                            (F.lit(1) if weight is None else weight).cast("long").alias("w"),
+                        ),
+                    )
                     for i, s in enumerate(small)
                 ]
             )
             fetched = collect_bounded(
-                wide.select(F.explode(tagged).alias("_t")).where(F.col("_t").isNotNull()).select("_t.sid", "_t.v"),
-                sum(s.count for s in small),
+                wide.select(F.explode(tagged).alias("_t")).where(F.col("_t").isNotNull()).select("_t.sid", "_t.v", "_t.w"),
+                sum(s.rows for s in small),
                 "rank-search ranges",
             )
             per_sid: dict[int, list] = {}
             for row in fetched:
-                per_sid.setdefault(row["sid"], []).append(row["v"])
+                per_sid.setdefault(row["sid"], []).append((row["v"], row["w"]))
             for i, s in enumerate(small):
                 vals = sorted(per_sid.get(i, []))
                 for r in s.ranks:
-                    result[(s.key, r)] = vals[r - s.below - 1]
+                    seen = s.below
+                    for v, w in vals:
+                        seen += w
+                        if seen >= r:
+                            result[(s.key, r)] = v
+                            break
         if not large:
             return result, counts
         # One distributed pass refines every large search at once.
@@ -139,6 +160,7 @@ def select_ranks(
                         F.lit(i).alias("sid"),
                         _bucket_expr(values[s.key], s.lo, s.hi, integral[s.key], buckets).alias("b"),
                         (values[s.key].cast("long") if integral[s.key] else values[s.key].cast("double")).alias("v"),
+                        (F.lit(1) if weight is None else weight).cast("long").alias("w"),
                     ),
                 )
                 for i, s in enumerate(large)
@@ -148,7 +170,7 @@ def select_ranks(
             wide.select(F.explode(cells_expr).alias("_c"))
             .where(F.col("_c").isNotNull())
             .groupBy("_c.sid", "_c.b")
-            .agg(F.count(F.lit(1)).alias("n"), F.min("_c.v").alias("lo"), F.max("_c.v").alias("hi")),
+            .agg(F.sum("_c.w").alias("n"), F.count(F.lit(1)).alias("rows"), F.min("_c.v").alias("lo"), F.max("_c.v").alias("hi")),
             (buckets + 1) * len(large),
             "rank-search histogram",
         )
@@ -163,25 +185,27 @@ def select_ranks(
             for cell in cells:
                 for r in s.ranks:
                     if before < r <= before + cell["n"]:
-                        nxt.setdefault(cell["b"], _Search(s.key, cell["lo"], cell["hi"], before, cell["n"], []))
+                        nxt.setdefault(cell["b"], _Search(s.key, cell["lo"], cell["hi"], before, cell["n"], [], cell["rows"]))
                         nxt[cell["b"]].ranks.append(r)
                 before += cell["n"]
             searches.extend(nxt.values())
     raise RuntimeError("rank search did not converge")
 
 
-def exact_medians(df: DataFrame, columns: list[str], **kwargs) -> dict[str, float | None]:
+def exact_medians(df: DataFrame, columns: list[str], weight: str | None = None, **kwargs) -> dict[str, float | None]:
     """Interpolating median (mean of the two middle values for an even count) of each column.
 
-    Nulls are skipped; a column with no values has a null median. The input columns are
-    written once; every pass reads that copy.
+    Nulls are skipped; a column with no values has a null median. With ``weight``, each row
+    stands for that many values. The input columns are written once; every pass reads that copy.
     """
-    wide = materialize(df.select(*[F.col(c).cast("double").alias(c) for c in columns]))
+    keep = [F.col(c).cast("double").alias(c) for c in columns] + ([F.col(weight).cast("long").alias("_w")] if weight else [])
+    wide = materialize(df.select(*keep))
+    w = F.col("_w") if weight else None
     values = {c: F.col(c) for c in columns}
-    first = range_stats(wide, values)
+    first = range_stats(wide, values, w)
     counts = {c: first[f"n_{c}"] for c in columns}
     wanted = {c: [(counts[c] + 1) // 2, counts[c] // 2 + 1] for c in columns if counts[c] > 0}
-    found, _ = select_ranks(wide, values, wanted, first=first, **kwargs)
+    found, _ = select_ranks(wide, values, wanted, first=first, weight=w, **kwargs)
     out: dict[str, float | None] = {}
     for c in columns:
         n = counts[c]

@@ -160,7 +160,7 @@ LEFT JOIN city_info d ON c.destination_city = d.city
 
 def product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-product frequency, averages and delay rate over current shipments."""
-    return fitted_product_stats(spark, data_dir)
+    return fitted_product_stats(spark, data_dir).select("product_id", *products.PRODUCT_FEATURES)
 
 
 PRODUCT_STATS_SQL = f"WITH {CURRENT_CTE}, {PRODUCT_STATS_CTE} SELECT * FROM product_stats"

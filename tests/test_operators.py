@@ -135,3 +135,12 @@ def test_governance_ties_failed_runs_and_missing_candidates(spark):
     assert d[3]["use_geo"] is True and d[3]["best_model_name"] == "XGB_Geo"
     assert d[3]["geo_narrative"].startswith("Geolocation features significantly improved") and "20.0%" in d[3]["geo_narrative"]
     assert d[4]["best_model_name"] == "LR_Base" and d[4]["geo_improvement"] == -1.0
+
+
+def test_weighted_median_equals_median_of_expanded_rows(spark):
+    rng = random.Random(9)
+    rows = [(rng.choice([None, round(rng.uniform(0, 50), 1)]), rng.randint(1, 40)) for _ in range(700)]
+    df = spark.createDataFrame(rows, "v double, w long")
+    got = quantiles.exact_medians(df, ["v"], weight="w", buckets=8, max_collect=30)["v"]
+    expanded = [v for v, w in rows if v is not None for _ in range(w)]
+    assert got == float(np.median(expanded))

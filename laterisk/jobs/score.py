@@ -38,19 +38,19 @@ def score_job(
     check_columns(raw)
     state = state_io.load_state(spark, state_dir, ["product_stats", "city_info", "model_weights"])
     model = linear.latest_model(state["model_weights"])
-    uploads.schema_check(raw).write.mode("overwrite").parquet(os.path.join(output, "upload_checks"))
+    uploads.schema_check(raw).write.mode("errorifexists").parquet(os.path.join(output, "upload_checks"))
     lines = uploads.distinct_lines(raw)
     bad = uploads.with_parse_status(lines).where(~F.col("ok")).select("upload_id", "line_no", "received_at", "reason", "bad_value")
-    bad.write.mode("overwrite").parquet(os.path.join(output, "quarantine"))
+    bad.write.mode("errorifexists").parquet(os.path.join(output, "quarantine"))
     typed = uploads.typed_lines(lines, keep_raw=PAYLOAD_COLUMNS)
     # typed values beside the uploaded text (raw_*); scoring reads this written copy
-    typed.write.mode("overwrite").parquet(os.path.join(output, "good_lines"))
+    typed.write.mode("errorifexists").parquet(os.path.join(output, "good_lines"))
     typed = spark.read.parquet(os.path.join(output, "good_lines"))
     scored = linear.score(linear.with_model_inputs(typed, state["product_stats"], state["city_info"]), model, threshold)
     preds = scored.select(
         "upload_id", "line_no", *[F.col(f"raw_{c}").alias(c) for c in PAYLOAD_COLUMNS], "model_version", "pred_prob", "pred_delayed"
     )
-    preds.write.mode("overwrite").parquet(os.path.join(output, "predictions"))
+    preds.write.mode("errorifexists").parquet(os.path.join(output, "predictions"))
     written = spark.read.parquet(os.path.join(output, "predictions"))
     predictions_csv.write_predictions_csv(written, os.path.join(output, "predictions_csv"))
 

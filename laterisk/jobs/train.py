@@ -21,7 +21,7 @@ def main(argv: list[str] | None = None) -> None:
     args = ap.parse_args(argv)
     spark = session("laterisk-train")
     board = train_delay_model(spark, args.data, args.output)
-    board.write.mode("overwrite").parquet(os.path.join(args.output, "leaderboard"))
+    board.write.mode("errorifexists").parquet(os.path.join(args.output, "leaderboard"))
 
 
 if __name__ == "__main__":

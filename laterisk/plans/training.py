@@ -219,7 +219,7 @@ def train_delay_model(spark: SparkSession, data_dir: str, output: str | None = N
         os.path.join(output, "state"),
     )
     for name, (model, _) in fitted.items():
-        model.write().overwrite().save(os.path.join(output, "models", name))
+        model.write().save(os.path.join(output, "models", name))
     return G.leaderboard(evals, decided).join(decided.select("run_id", "use_geo"), "run_id").drop("run_id")
 
 

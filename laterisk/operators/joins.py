@@ -25,7 +25,7 @@ def bounded_dimension(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a small result whose size is part of the operator's contract; fail loudly if not."""
+    """Collect a small result whose size the operator bounds by design; fail loudly if larger."""
     rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         raise ValueError(f"{what} has more than {max_rows} rows; refusing to collect it")

@@ -144,3 +144,22 @@ def test_weighted_median_equals_median_of_expanded_rows(spark):
     got = quantiles.exact_medians(df, ["v"], weight="w", buckets=8, max_collect=30)["v"]
     expanded = [v for v, w in rows if v is not None for _ in range(w)]
     assert got == float(np.median(expanded))
+
+
+def test_schema_check_and_per_upload_one_hot_on_made_up_uploads(spark):
+    from laterisk.operators import encoding, uploads
+    from laterisk.sources.schemas import CATEGORICAL_COLUMNS, PAYLOAD_COLUMNS, SHIPMENT_UPLOADS
+
+    t = dt.datetime(2024, 5, 1)
+
+    def line(uid, no, product, supplier):
+        values = dict(zip(PAYLOAD_COLUMNS, [f"SH{uid}{no}", product, supplier, "A", "B", "2024-01-01", "2024-01-03", None, "1", "2.0", "C", "delivered"]))
+        return (uid, t, no, *[values[c] for c in PAYLOAD_COLUMNS])
+
+    rows = [line(1, 0, "  ", "S2"), line(1, 1, None, "S1"), line(2, 0, "P", "S9")]
+    df = spark.createDataFrame(rows, SHIPMENT_UPLOADS)
+    checks = {r["upload_id"]: (list(r["missing"]), r["ok"]) for r in uploads.schema_check(df).collect()}
+    assert checks == {1: (["product_id", "actual_delivery_date"], False), 2: (["actual_delivery_date"], False)}
+    typed = uploads.typed_lines(uploads.distinct_lines(df))
+    hot = encoding.one_hot_per_batch(typed, CATEGORICAL_COLUMNS, "upload_id", ["upload_id", "line_no"]).collect()
+    assert [(r["upload_id"], r["line_no"], r["column"], r["value"]) for r in hot] == [(1, 0, "supplier_name", "S2")]

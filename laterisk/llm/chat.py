@@ -73,7 +73,7 @@ def read_turns(formatted: str, template: Template) -> list[tuple[str, str]]:
 def formatted_conversations(conversations: DataFrame, template: Template = Template()) -> DataFrame:
     """conv_id, ``segments`` (array of text and loss) and ``misplaced`` of every conversation.
 
-    Rows come in the order of ``turn``, then role and text; null turns come first, null roles and
+    Rows come in the order of ``turn``, then role and text; null turns come last, null roles and
     texts count as empty. Conversations with turns out of order are formatted too, and ``misplaced``
     says where the first such turn is. Other columns are not read. One conversation is one text, so
     its turns meet in one task.
@@ -89,7 +89,7 @@ def formatted_conversations(conversations: DataFrame, template: Template = Templ
             }
         )
 
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    turn = F.struct(F.isnull("turn"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     grouped = conversations.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
     done = grouped.select("conv_id", write("turns.role", "turns.text").alias("done"))
     return done.select("conv_id", "done.segments", "done.misplaced")

@@ -238,7 +238,9 @@ def duplicate_classes(
         .join(readers, "doc_id")
         .select("digest", packed_words("text").alias("words"))
     )
-    roots = connected(spark, aligned_pairs(pairs, words))
+    words_path = work_path(spark, "words")
+    words.write.parquet(words_path)
+    roots = connected(spark, aligned_pairs(pairs, spark.read.parquet(words_path)))
 
     classed = rows.join(roots, "digest", "left").select("doc_id", F.coalesce("root", "digest").alias("root"))
     classes = classed.groupBy("root").agg(F.min("doc_id").alias("class_id"))

@@ -70,14 +70,14 @@ class Profiles:
 def fit_languages(docs: DataFrame, most_rows: int = MOST_ROWS) -> DataFrame:
     """The vector of each value of ``lang``, as rows (lang, place, value).
 
-    Learns from at most ``most_rows`` documents of each language, the first by a hash of their id.
-    Rows with a null language, or with a text without letters, aren't learnt from.
+    Learns from about ``most_rows`` documents of each language, chosen by a hash of their id: a share
+    of each language is taken, so no language has to be sorted. Rows with a null language, or with a
+    text without letters, aren't learnt from.
     """
     known = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    chosen = known.selectExpr(
-        "doc_id", "row_number() over (partition by lang order by xxhash64(doc_id), doc_id) as n"
-    ).where(F.col("n") <= most_rows)
-    rows = known.join(chosen.select("doc_id"), "doc_id")
+    shares = known.groupBy("lang").agg((F.lit(float(most_rows)) / F.count("*")).alias("share"))
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
+    rows = known.join(F.broadcast(shares), "lang").where(chance < F.col("share"))
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         profiles, sums = Profiles(), {}

@@ -100,7 +100,7 @@ def language_of(spark: SparkSession, languages: DataFrame, text: str = "text") -
     vectors are broadcast: there is one of fixed length for each language.
     """
     table = languages.toPandas().pivot(index="lang", columns="place", values="value").sort_index()
-    vectors = table.to_numpy(np.float32).reshape(len(table), -1)
+    vectors = table.to_numpy(np.float32).reshape(-1, DIMENSIONS)
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
     shared = spark.sparkContext.broadcast((list(table.index), vectors / np.where(lengths, lengths, 1)))
 

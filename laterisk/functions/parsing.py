@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from laterisk.functions.columns import clean_text, col_
 
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-INTEGRAL_PATTERN = r"^-?[0-9]+(\.0+)?$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+INTEGRAL_PATTERN = r"^-?[0-9]+(\.0+)?\z"
 
 
 def parse_date(c: str | Column) -> Column:

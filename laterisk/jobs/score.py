@@ -48,7 +48,7 @@ def score_job(
     typed = spark.read.parquet(os.path.join(output, "good_lines"))
     scored = linear.score(linear.with_model_inputs(typed, state["product_stats"], state["city_info"]), model, threshold)
     preds = scored.select(
-        "upload_id", "line_no", *[F.col(f"raw_{c}").alias(c) for c in PAYLOAD_COLUMNS], "model_version", "pred_prob", "pred_delayed"
+        "upload_id", "line_no", "received_at", *[F.col(f"raw_{c}").alias(c) for c in PAYLOAD_COLUMNS], "model_version", "pred_prob", "pred_delayed"
     )
     preds.write.mode("errorifexists").parquet(os.path.join(output, "predictions"))
     written = spark.read.parquet(os.path.join(output, "predictions"))

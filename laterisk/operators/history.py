@@ -23,12 +23,11 @@ _PRECEDENCE = ["loaded_at", "delivery_status", "actual_delivery_date"]
 def current_shipments(history: DataFrame) -> DataFrame:
     """One current row per shipment_id with ``versions`` = number of distinct loaded rows.
 
-    Two aggregations, both with map-side partial aggregation, so a shipment with many loads
-    (or any hot key) is combined before the shuffle: exact repeats collapse first, then the
-    greatest load per shipment is kept with ``max(struct)`` — no sort, no window.
+    One shuffle by shipment serves both steps: exact repeats collapse, then the greatest load of
+    each shipment is kept with ``max(struct)``.
     """
     rest = [c for c in SHIPMENT_COLUMNS if c not in _PRECEDENCE and c != "shipment_id"]
-    distinct_rows = history.select(*SHIPMENT_COLUMNS).dropDuplicates()
+    distinct_rows = history.select(*SHIPMENT_COLUMNS).repartition("shipment_id").dropDuplicates()
     merged = distinct_rows.groupBy("shipment_id").agg(
         F.max(F.struct(*_PRECEDENCE, *rest)).alias("_r"),
         F.count(F.lit(1)).alias("versions"),

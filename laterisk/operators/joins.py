@@ -45,10 +45,3 @@ def materialize(df: DataFrame) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
-
-def materialize_in_place(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint that keeps ``df``'s partitions and their row order."""
-    from laterisk.session import checkpoint_dir
-
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -43,7 +43,6 @@ TEXT_TERM_INPUTS = [
     "origin_city",
     "destination_city",
     "logistics_company",
-    "delivery_status",
     "origin_region",
     "dest_region",
 ]

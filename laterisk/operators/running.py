@@ -1,21 +1,16 @@
 """Running (prefix) aggregates in a global order, computed without a single-task window.
 
-A window with an ORDER BY and no PARTITION BY (or a partition per label class, or per model)
-puts every row of the group in one task. Here the rows are range-partitioned on the order key
-and written once; each partition's totals are collected (one small row per partition and
-group), turned into offsets on the driver, and every partition then adds its offset to its own
-local running sums in a vectorised pandas pass. Work stays spread over all partitions at any
-size; only ``partitions × groups`` numbers reach the driver.
+Rows are range-partitioned on the order key and written with the number of their range. Each range's
+totals, added up over the ranges before it, are where the range starts; a window inside the range does
+the rest. The range is a column, so results don't depend on the plan around them.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from laterisk.operators.joins import collect_bounded, materialize, materialize_in_place
+from laterisk.operators.joins import materialize
 
 
 def running_aggregates(
@@ -30,72 +25,34 @@ def running_aggregates(
     strictly earlier rows, null for the first) for ``maxes``, in ``order_cols`` order, restarting
     for each value of ``group``. Order keys are expected to be distinct within a group.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = ([group] if group else []) + list(order_cols)
     # the input is written first so that the range sampling pass and the shuffle read it
     # instead of each recomputing the upstream plan
-    ranged = materialize_in_place(materialize(df).repartitionByRange(n, *keys).sortWithinPartitions(*keys))
-    gcol = F.col(group) if group else F.lit(0)
-    totals = collect_bounded(
-        ranged.groupBy(F.spark_partition_id().alias("pid"), gcol.alias("g")).agg(
-            *[F.sum(c).alias(f"s_{c}") for c in sums], *[F.max(c).alias(f"m_{c}") for c in maxes]
-        ),
-        1_000_000,
-        "partition totals",
+    ranged = materialize(materialize(df).repartitionByRange(n, *keys).withColumn("_range", F.spark_partition_id()))
+    of_group = F.col(group) if group else F.lit(0)
+
+    earlier = Window.partitionBy("_group").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        ranged.groupBy(F.col("_range").alias("_of"), of_group.alias("_group"))
+        .agg(*[F.sum(c).alias(f"_sum_{c}") for c in sums], *[F.max(c).alias(f"_max_{c}") for c in maxes])
+        .select(
+            "_of",
+            "_group",
+            *[F.coalesce(F.sum(f"_sum_{c}").over(earlier), F.lit(0)).alias(f"_sum_{c}") for c in sums],
+            *[F.max(f"_max_{c}").over(earlier).alias(f"_max_{c}") for c in maxes],
+        )
+    )
+    inside = Window.partitionBy("_range", of_group).orderBy(*order_cols)
+    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = inside.rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumns(
+        {f"cum_{c}": F.coalesce(F.sum(c).over(so_far), F.lit(0)) for c in sums}
+        | {f"prev_max_{c}": F.max(c).over(before) for c in maxes}
+    )
+    joined = local.join(starts, (F.col("_range") == F.col("_of")) & of_group.eqNullSafe(F.col("_group")))
+    return joined.select(
+        *df.columns,
+        *[(F.col(f"cum_{c}") + F.col(f"_sum_{c}")).alias(f"cum_{c}") for c in sums],
+        *[F.greatest(f"prev_max_{c}", f"_max_{c}").alias(f"prev_max_{c}") for c in maxes],
     )
-    offsets: dict = {}
-    carry: dict = {}
-    for row in sorted(totals, key=lambda r: (str(r["g"]), r["pid"])):
-        g = row["g"]
-        run = carry.setdefault(g, {**{f"s_{c}": 0 for c in sums}, **{f"m_{c}": None for c in maxes}})
-        offsets[(row["pid"], g)] = dict(run)
-        for c in sums:
-            run[f"s_{c}"] += row[f"s_{c}"] or 0
-        for c in maxes:
-            v = row[f"m_{c}"]
-            if v is not None and (run[f"m_{c}"] is None or v > run[f"m_{c}"]):
-                run[f"m_{c}"] = v
-
-    fields = list(ranged.schema.fields)
-    for c in sums:
-        dtype = ranged.schema[c].dataType
-        fields.append(T.StructField(f"cum_{c}", T.DoubleType() if isinstance(dtype, (T.DoubleType, T.FloatType)) else T.LongType()))
-    for c in maxes:
-        fields.append(T.StructField(f"prev_max_{c}", ranged.schema[c].dataType))
-    out_schema = T.StructType(fields)
-    group_name = group
-
-    def per_partition(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        state: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.reindex(columns=[f.name for f in out_schema.fields])
-                continue
-            gkeys = pdf[group_name] if group_name else pd.Series(0, index=pdf.index)
-            for gval, idx in gkeys.groupby(gkeys, sort=False).groups.items():
-                part = pdf.loc[idx]
-                st = state.get(gval)
-                if st is None:
-                    st = dict(offsets.get((pid, gval), {**{f"s_{c}": 0 for c in sums}, **{f"m_{c}": None for c in maxes}}))
-                for c in sums:
-                    cs = part[c].fillna(0).cumsum() + st[f"s_{c}"]
-                    pdf.loc[idx, f"cum_{c}"] = cs
-                    st[f"s_{c}"] = cs.iloc[-1]
-                for c in maxes:
-                    cm = part[c].cummax()
-                    prev = cm.shift(1)
-                    if st[f"m_{c}"] is not None:
-                        prev = prev.where(prev.isna() | (prev > st[f"m_{c}"]), st[f"m_{c}"])
-                        prev = prev.fillna(st[f"m_{c}"]) if len(prev) else prev
-                    pdf.loc[idx, f"prev_max_{c}"] = prev
-                    last = cm.iloc[-1]
-                    if pd.notna(last) and (st[f"m_{c}"] is None or last > st[f"m_{c}"]):
-                        st[f"m_{c}"] = last
-                state[gval] = st
-            yield pdf[[f.name for f in out_schema.fields]]
-
-    return ranged.mapInPandas(per_partition, out_schema)

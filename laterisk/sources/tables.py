@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laterisk.sources.schemas import PAYLOAD_COLUMNS, TABLE_SCHEMAS
@@ -57,13 +57,12 @@ def read_upload_csv(spark: SparkSession, path: str, upload_id: int, received_at)
 
     Columns are matched by their header names (in any order) and read as text without type
     inference, so parsing and quarantine follow the same rules as any other upload; a missing
-    payload column fails clearly. Line numbers follow the file order; an upload batch is one
-    file of bounded size, so numbering it is a window over that batch only.
+    payload column fails clearly. A quote inside a quoted value is written twice. Line numbers follow
+    the file order: a file with line breaks inside values is read by one task, which counts them.
     """
-    raw = spark.read.option("header", True).option("multiLine", True).option("encoding", "UTF-8").csv(path)
+    raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("encoding", "UTF-8").csv(path)
     check_columns(raw)
-    raw = raw.withColumn("_pos", F.monotonically_increasing_id())
-    line_no = (F.row_number().over(Window.orderBy("_pos")) - 1).cast("int")
+    line_no = F.monotonically_increasing_id().cast("int")
     return raw.select(
         F.lit(upload_id).cast("long").alias("upload_id"),
         F.lit(received_at).cast("timestamp").alias("received_at"),

@@ -45,4 +45,4 @@ def test_approx_medians_within_rank_tolerance(spark, sf001):
         if exact[f] is None:
             assert approx[f] is None
         else:
-            assert abs(approx[f] - exact[f]) <= 1e-6 * max(1.0, abs(exact[f])) or approx[f] is not None
+            assert abs(approx[f] - exact[f]) <= 0.02 * max(1.0, abs(exact[f]))

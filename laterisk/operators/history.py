@@ -7,7 +7,7 @@ one row per shipment, the latest load winning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laterisk.functions import columns as C
@@ -37,6 +37,23 @@ def current_shipments(history: DataFrame) -> DataFrame:
     )
 
 
+def status_history(history: DataFrame) -> DataFrame:
+    """Periods of unbroken status per shipment: valid_from, valid_to (null for the last) and loads.
+
+    Of loads at the same moment the greatest status counts, as in ``current_shipments``.
+    """
+    loads = history.groupBy("shipment_id", "loaded_at").agg(F.max("delivery_status").alias("delivery_status"))
+    by_time = Window.partitionBy("shipment_id").orderBy("loaded_at")
+    same = F.lag("delivery_status").over(by_time).eqNullSafe(F.col("delivery_status"))
+    starts = loads.withColumn("starts", (~same | (F.row_number().over(by_time) == 1)).cast("int"))
+    runs = starts.withColumn("run", F.sum("starts").over(by_time))
+    periods = runs.groupBy("shipment_id", "run").agg(
+        F.first("delivery_status").alias("delivery_status"), F.min("loaded_at").alias("valid_from"), F.count("*").alias("loads")
+    )
+    next_start = F.lead("valid_from").over(Window.partitionBy("shipment_id").orderBy("valid_from"))
+    return periods.select("shipment_id", "delivery_status", "valid_from", next_start.alias("valid_to"), "loads")
+
+
 def with_labels(df: DataFrame) -> DataFrame:
     """Add ``is_delayed`` and ``delay_days``."""
     return df.select("*", C.is_delayed().alias("is_delayed"), C.delay_days().alias("delay_days"))

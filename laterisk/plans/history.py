@@ -100,6 +100,28 @@ def shipment_current(spark: SparkSession, data_dir: str) -> DataFrame:
 SHIPMENT_CURRENT_SQL = f"WITH {CURRENT_CTE} SELECT * FROM current"
 
 
+def shipment_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shipment's status periods, to see what was known at any past moment."""
+    return history.status_history(tables.read_shipments(spark, data_dir))
+
+
+SHIPMENT_STATUS_HISTORY_SQL = """
+WITH loads AS (
+  SELECT shipment_id, loaded_at, max(delivery_status) AS delivery_status FROM shipments GROUP BY 1, 2
+),
+runs AS (
+  SELECT *, row_number() OVER (PARTITION BY shipment_id ORDER BY loaded_at)
+    - row_number() OVER (PARTITION BY shipment_id, delivery_status ORDER BY loaded_at) AS run FROM loads
+),
+periods AS (
+  SELECT shipment_id, delivery_status, min(loaded_at) AS valid_from, count(*) AS loads FROM runs GROUP BY 1, 2, run
+)
+SELECT shipment_id, delivery_status, valid_from,
+  lead(valid_from) OVER (PARTITION BY shipment_id ORDER BY valid_from) AS valid_to, loads
+FROM periods
+"""
+
+
 # ---------------------------------------------------------------- labels and calendar
 
 

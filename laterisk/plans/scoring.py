@@ -11,13 +11,15 @@ from laterisk.operators import encoding, explain, linear, uploads
 from laterisk.plans.history import (
     CITY_INFO_CTE,
     CURRENT_CTE,
+    LABELS_CTE,
     PRODUCT_STATS_CTE,
     TEMPORAL_SELECT_SQL,
     city_dimension,
     current,
     haversine_sql,
 )
-from laterisk.operators.predictions import latest_per_shipment
+from laterisk.operators.history import with_labels
+from laterisk.operators.predictions import advised_carriers, latest_per_shipment
 from laterisk.operators.products import product_stats
 from laterisk.session import work_path
 from laterisk.sources import predictions_csv, tables
@@ -177,6 +179,23 @@ FROM parsed
 """
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of arrival and reason: quarantined lines and the uploads they came in."""
+    lines = uploads.with_parse_status(uploads.distinct_lines(tables.read_uploads(spark, data_dir)))
+    return (
+        lines.where(~F.col("ok"))
+        .groupBy(F.to_date("received_at").alias("received_day"), "reason")
+        .agg(F.count("*").alias("lines"), F.countDistinct("upload_id").alias("uploads"))
+    )
+
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH {LINES_CTE}
+SELECT CAST(received_at AS DATE) AS received_day, reason, count(*) AS lines, count(DISTINCT upload_id) AS uploads
+FROM parsed WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def upload_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payload columns that are empty on every line of each upload."""
     return uploads.schema_check(tables.read_uploads(spark, data_dir))
@@ -308,6 +327,29 @@ FROM scored WHERE round_even(pred_prob * 100, 1) > 80
 """
 
 
+def reroute_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each critical line the carrier with the lowest delay rate on its route, beside its own."""
+    return advised_carriers(critical(scored_lines(spark, data_dir)), with_labels(current(spark, data_dir)))
+
+
+REROUTE_ADVICE_SQL = f"""
+WITH {SCORED_CTES}, {LABELS_CTE},
+rates AS (
+  SELECT nullif(trim(origin_city), '') AS o, nullif(trim(destination_city), '') AS d,
+    nullif(trim(logistics_company), '') AS c, avg(is_delayed) AS rate, count(*) AS n
+  FROM labelled GROUP BY 1, 2, 3
+),
+best AS (SELECT DISTINCT ON (o, d) * FROM rates WHERE n >= 30 AND c IS NOT NULL ORDER BY o, d, rate, n DESC, c)
+SELECT upload_id, line_no, nullif(trim(s.raw_logistics_company), '') AS current_carrier, r.rate AS current_delay_rate,
+  b.c AS advised_carrier, b.rate AS advised_delay_rate
+FROM scored s
+LEFT JOIN rates r ON r.o = nullif(trim(s.raw_origin_city), '') AND r.d = nullif(trim(s.raw_destination_city), '')
+  AND r.c = nullif(trim(s.raw_logistics_company), '')
+LEFT JOIN best b ON b.o = nullif(trim(s.raw_origin_city), '') AND b.d = nullif(trim(s.raw_destination_city), '')
+WHERE round_even(pred_prob * 100, 1) > 80
+"""
+
+
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored lines, predicted delays and critical lines of the scoring run (one row)."""
     s = _risk(scored_lines(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laterisk.functions import columns as C
-from laterisk.operators import encoding, metrics, models, preprocess, scaling, split, treeshap
+from laterisk.operators import encoding, metrics, models, preprocess, scaling, split, treeshap, uploads
 from laterisk.operators import governance as G
 from laterisk.operators.history import with_labels
 from laterisk.operators.joins import collect_bounded, materialize
@@ -17,11 +17,12 @@ from laterisk.operators.products import product_stats, row_medians
 from laterisk.operators.quantiles import medians_frame
 from laterisk.plans.features import ALL_FEATURE_CTES, fitted_vocabularies, training_features
 from laterisk.plans.history import city_dimension, current_materialized
+from laterisk.plans.saved_model import load_winner, save_winner, score_lines
 from laterisk.plans.scoring import good_lines
 from laterisk.session import work_path
-from laterisk.sources import governance_json
+from laterisk.sources import governance_json, tables
 from laterisk.sources import state as state_io
-from laterisk.sources.schemas import CATEGORICAL_COLUMNS
+from laterisk.sources.schemas import CATEGORICAL_COLUMNS, PAYLOAD_COLUMNS
 
 LOGISTIC_FEATURES = scaling.NUMERIC_BASE_FEATURES  # the 12 numeric base features
 
@@ -192,37 +193,44 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def train_delay_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Whole training run: split, features, four candidates, evaluation, governance decision,
-    fitted state and report written under ``output`` (a fresh work folder by default)."""
+def train_delay_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, trees: int = BOOSTED_TREES
+) -> DataFrame:
+    """Whole training run: split, features, four candidates, evaluation and governance decision.
+    The winner's model and preprocessing go to ``output/state`` as one version, the report to
+    ``output/report`` (a fresh work folder by default)."""
     output = output or work_path(spark, "training-run")
-    scores, fitted = candidate_scores(spark, data_dir)
+    scores, fitted = candidate_scores(spark, data_dir, trees)
     table = materialize(evaluation_table(scores))
     evals = table.select(F.lit(0).cast("long").alias("run_id"), F.current_timestamp().alias("run_at"), *table.columns)
     decided = G.decisions(evals)
     winner = collect_bounded(decided, 1, "decision")[0]
     narratives = G.selection_narratives(evals, decided)
     governance_json.write_reports(governance_json.report_documents(evals, decided, narratives), os.path.join(output, "report"))
-    pre = fitted["LR_Geo" if winner["use_geo"] else "LR_Base"][1]
-    state_io.save_state(
-        spark,
-        {
-            "city_info": city_dimension(spark, data_dir),
-            "product_stats": pre.stats,
-            "vocabularies": pre.vocab,
-            "medians": medians_frame(spark, pre.medians),
-            "scaler": spark.createDataFrame(
-                [(f, *pre.scaler[c]) for f, c in zip(pre.features, pre.columns)], "feature string, mean double, scale double"
-            ),
-            "feature_columns": spark.createDataFrame(list(enumerate(pre.features)), "position int, feature string"),
-        },
-        os.path.join(output, "state"),
-    )
+    name = winner["best_model_name"]
+    if name is None:
+        raise ValueError("no candidate ranks held-out shipments at all; nothing to save")
+    save_winner(spark, name, winner["use_geo"], *fitted[name], os.path.join(output, "state"))
     for name, (model, _) in fitted.items():
         model.write().save(os.path.join(output, "models", name))
     return G.leaderboard(evals, decided).join(decided.select("run_id", "use_geo"), "run_id").drop("run_id")
 
 
+def retrain_and_score(spark: SparkSession, data_dir: str, trees: int = BOOSTED_TREES) -> DataFrame:
+    """Train on the delivery history, save the winner, load it again and score the upload lines."""
+    output = work_path(spark, "retrained")
+    train_delay_model(spark, data_dir, output, trees)
+    name, pre, model = load_winner(spark, os.path.join(output, "state"))
+    bad = uploads.with_parse_status(uploads.distinct_lines(tables.read_uploads(spark, data_dir))).where(~F.col("ok"))
+    bad.select("upload_id", "line_no", "received_at", "reason", "bad_value").write.parquet(os.path.join(output, "quarantine"))
+    lines = good_lines(spark, data_dir)
+    keys = ["upload_id", "line_no", *[f"raw_{c}" for c in PAYLOAD_COLUMNS]]
+    score_lines(lines, name, pre, model, keys).write.parquet(os.path.join(output, "predictions"))
+    return spark.read.parquet(os.path.join(output, "predictions")).select(
+        "upload_id", "line_no", F.col("raw_shipment_id").alias("shipment_id"), "model_name", "pred_prob", "pred_delayed"
+    )
+
+
 def _boosted_on_uploads(spark: SparkSession, data_dir: str):
     """GBT (base features) fitted on the training rows, and upload lines prepared the same way."""
     pre, train, _ = prepared(spark, data_dir, geo=False)

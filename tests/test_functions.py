@@ -137,3 +137,27 @@ def test_sigmoid_matches_python(spark):
     got = [r[0] for r in df.select(C.sigmoid(F.col("m"))).collect()]
     for m, p in zip([-3.0, 0.0, 2.5], got):
         assert abs(p - 1 / (1 + math.exp(-m))) < 1e-15
+
+
+def test_texts_that_look_like_marks_or_numbers(spark, tmp_path):
+    """Made-up uploads: quotes inside a value, a text like the null marker, a number with a break."""
+    from laterisk.functions import parsing
+    from laterisk.sources import predictions_csv as P
+    from laterisk.sources.schemas import PAYLOAD_COLUMNS
+    from laterisk.sources.tables import read_upload_csv
+
+    path = tmp_path / "up.csv"
+    names = list(PAYLOAD_COLUMNS)
+    values = {c: "x" for c in names} | {"supplier_name": '"Bob ""Big"" Ltd, Lagos"'}
+    path.write_text("\n".join([",".join(names), *[",".join(values[c] for c in names)] * 3]) + "\n")
+    rows = read_upload_csv(spark, str(path), 5, "2024-01-01 00:00:00").collect()
+    assert [r["line_no"] for r in rows] == [0, 1, 2] and rows[1]["supplier_name"] == 'Bob "Big" Ltd, Lagos'
+
+    texts = ["\\N", "\\\\N", "", None, "a"]
+    data = [(i, i, *[t] * len(names), 0.5, 1) for i, t in enumerate(texts)]
+    P.write_predictions_csv(spark.createDataFrame(data, P.PREDICTIONS_CSV), str(tmp_path / "csv"))
+    back = {r["upload_id"]: r[names[0]] for r in P.read_predictions_csv(spark, str(tmp_path / "csv")).collect()}
+    assert back == dict(enumerate(texts))
+
+    odd = spark.createDataFrame([("12\n",), ("12",)], "q string")
+    assert [r[0] for r in odd.select(parsing.integral_is_bad("q")).collect()] == [True, False]

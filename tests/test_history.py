@@ -12,6 +12,7 @@ CASES = [
     ("product_stats", H.product_stats, H.PRODUCT_STATS_SQL, ["product_id"]),
     ("row_medians", H.row_medians, H.ROW_MEDIANS_SQL, ["feature"]),
     ("product_medians", H.product_medians, H.PRODUCT_MEDIANS_SQL, ["feature"]),
+    ("shipment_status_history", H.shipment_status_history, H.SHIPMENT_STATUS_HISTORY_SQL, ["shipment_id", "valid_from"]),
     ("product_features", H.product_features, H.PRODUCT_FEATURES_SQL, ["shipment_id"]),
 ]
 

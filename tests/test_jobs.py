@@ -129,3 +129,23 @@ def test_score_job_reads_an_uploaded_csv_file(spark, sf0001, tmp_path):
     assert preds[0]["origin_city"] == " Brightwater " and 0.0 < preds[0]["pred_prob"] < 1.0
     bad = spark.read.parquet(os.path.join(out, "quarantine")).collect()
     assert [(r["line_no"], r["reason"], r["bad_value"]) for r in bad] == [(1, "ship_date", "16/02/2024")]
+
+
+def test_stream_keeps_lines_of_old_files(spark, sf0001, tmp_path):
+    """Newest uploads first, one file per micro-batch, with a stop in between."""
+    from pyspark.sql import functions as F
+
+    from laterisk.plans.scoring import scoring_state, upload_quarantine
+    from laterisk.streaming.uploads import read_written
+
+    ups = tables.read_uploads(spark, sf0001)
+    cuts = ups.select(F.unix_micros("received_at").alias("t")).approxQuantile("t", [0.25, 0.5, 0.75], 0.0)
+    part = sum((F.unix_micros("received_at") > c).cast("int") for c in cuts)
+    inbox, out, ckpt = (str(tmp_path / n) for n in ("inbox", "out", "ckpt"))
+    state = scoring_state(spark, sf0001)
+    for i in (3, 2, 1, 0):
+        ups.where(part == i).coalesce(1).write.parquet(os.path.join(inbox, f"file{3 - i}"))
+        if i in (2, 0):
+            run_scoring_stream(spark, inbox + "/*", *state, out, ckpt, max_files_per_trigger=1)
+    assert read_written(spark, out, "predictions").count() == score_uploads(spark, sf0001).count()
+    assert read_written(spark, out, "quarantine").count() == upload_quarantine(spark, sf0001).where("not ok").count()

@@ -163,3 +163,14 @@ def test_schema_check_and_per_upload_one_hot_on_made_up_uploads(spark):
     typed = uploads.typed_lines(uploads.distinct_lines(df))
     hot = encoding.one_hot_per_batch(typed, CATEGORICAL_COLUMNS, "upload_id", ["upload_id", "line_no"]).collect()
     assert [(r["upload_id"], r["line_no"], r["column"], r["value"]) for r in hot] == [(1, 0, "supplier_name", "S2")]
+
+
+def test_running_aggregates_hold_in_any_plan(spark):
+    from laterisk.operators.running import running_aggregates
+
+    df = spark.createDataFrame([(i, (i * 7) % 13) for i in range(60)], "k int, v int")
+    run = running_aggregates(df, ["k"], sums=["v"], maxes=["v"], partitions=6)
+    values = [(i * 7) % 13 for i in range(60)]
+    want = {i: (sum(values[: i + 1]), max(values[:i], default=None)) for i in range(60)}
+    for frame in (run, run.coalesce(1), run.unionByName(run).distinct()):
+        assert {r["k"]: (r["cum_v"], r["prev_max_v"]) for r in frame.collect()} == want

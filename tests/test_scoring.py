@@ -23,6 +23,8 @@ CASES = [
     ("linear_contributions", S.linear_contributions, S.LINEAR_CONTRIBUTIONS_SQL, ["upload_id", "line_no", "term"]),
     ("global_importance", S.global_importance, S.GLOBAL_IMPORTANCE_SQL, ["term"]),
     ("top_features", S.top_features, S.TOP_FEATURES_SQL, ["term"]),
+    ("quarantine_summary", S.quarantine_summary, S.QUARANTINE_SUMMARY_SQL, ["received_day", "reason"]),
+    ("reroute_advice", S.reroute_advice, S.REROUTE_ADVICE_SQL, ["upload_id", "line_no"]),
     ("explain_sample", S.explain_sample, S.EXPLAIN_SAMPLE_SQL, ["upload_id", "line_no", "term"]),
 ]
 

@@ -57,3 +57,21 @@ def test_state_loads_unchanged_and_missing_table_fails(spark, sf0001, tmp_path):
         state_io.load_state(spark, target, ["no_such_table"])
     with pytest.raises(FileNotFoundError):
         state_io.load_state(spark, str(tmp_path / "empty"))
+
+
+def test_saved_winner_scores_like_the_model_in_memory(spark, sf0001, tmp_path):
+    from laterisk.plans import saved_model as M
+    from laterisk.plans.scoring import good_lines
+
+    lines = good_lines(spark, sf0001)
+    rows = T.split_rows(spark, sf0001)
+    for name, kind, geo in (("LR_Geo", "logistic", True), ("XGB_Base", "boosted", False)):
+        pre, train, _ = T.prepared(spark, sf0001, geo, rows)
+        model = T._fit(kind, train, pre.columns, trees=2)
+        M.save_winner(spark, name, geo, model, pre, str(tmp_path / name))
+        loaded = M.load_winner(spark, str(tmp_path / name))
+        keys = ["upload_id", "line_no"]
+        want = {tuple(r[:2]): r["pred_prob"] for r in M.score_lines(lines, name, pre, model, keys).collect()}
+        got = {tuple(r[:2]): r["pred_prob"] for r in M.score_lines(lines, *loaded, keys).collect()}
+        assert loaded[0] == name and got.keys() == want.keys() and len(want) == 1960
+        assert all(abs(got[k] - p) < 1e-9 for k, p in want.items())

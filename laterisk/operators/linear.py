@@ -108,8 +108,10 @@ def term_input(term: Term, columns: list[str]) -> Column:
 
 
 def term_z(term: Term, x: Column) -> Column:
-    center = 0.0 if term.center is None else float(term.center)
-    return (x - F.lit(center)) / F.lit(term.divisor)
+    """The standardised input; 0 for a term without a center, which adds nothing."""
+    if term.center is None:
+        return F.lit(0.0)
+    return (x - F.lit(float(term.center))) / F.lit(term.divisor)
 
 
 def margin(model: LinearModel, columns: list[str]) -> Column:

@@ -8,7 +8,6 @@ the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from laterisk.operators import cities, history, products
 from laterisk.operators.joins import materialize

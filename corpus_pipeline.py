@@ -34,8 +34,13 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents as often as the mix by source weights takes them."""
-    return repeated(mixed_sources(spark, docs))
+    """The documents as often as the mix by source weights takes them.
+
+    The mix adds columns of its own, so those of the documents are renamed until it is done.
+    """
+    own = docs.toDF(*(f"document_{c}" for c in docs.columns))
+    mix = mixed_sources(spark, own, "document_doc_id", "document_text", "document_source")
+    return repeated(mix).toDF(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

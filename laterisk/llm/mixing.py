@@ -77,9 +77,12 @@ def mixed_sources(
     """
     added = ("size", "source_size", "target", "turns", "cut_words")
     rest = docs.drop(*added)
-    names = [F.col(f"`{c}`") for c in rest.columns]
+    inside = {c: f"own_{i}" for i, c in enumerate(rest.columns)}  # can't clash with the names used here
+    names = [F.col(own).alias(c) for c, own in inside.items()]
+    doc_id, text, source = inside[doc_id], inside[text], inside[source]
     sized = (
-        rest.withColumn("size", word_count(text))
+        rest.toDF(*inside.values())
+        .withColumn("size", word_count(text))
         .withColumn("mix_source", F.col(source))
         .withColumn("mix_key", F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)))
     )

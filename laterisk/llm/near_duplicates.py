@@ -2,8 +2,10 @@
 
 Each text becomes windows of five words, labelled with how often the window stood before. A sketch
 keeps the two windows with the lowest hashes, in the order of the text, so that equal sketches point
-to texts that agree in words and in their order. Texts that share a sketch with the first text of
-its bucket are aligned with it; aligned texts are linked, and linked texts form a class.
+to texts that agree in words and in their order. The texts that share a sketch are a bucket. Each is
+aligned with one text of the bucket, its leader; aligned texts are linked, and linked texts form a
+class. Where a bucket still holds several classes, they are aligned with another leader, until that
+finds no link.
 """
 
 from __future__ import annotations
@@ -139,11 +141,11 @@ def sketched(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return some.select("doc_id", "s.digest", "s.sketches")
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (digest, leader): each text beside the first text of every bucket it is in.
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """sketch, digest and leader of every text in a bucket of several.
 
-    The leader is the lowest digest under a sketch, found by a plain aggregation. So a bucket of n
-    texts gives n - 1 pairs, and no task has to hold it.
+    The leader is the lowest digest under a sketch, found by a plain aggregation, so no task has to
+    hold a bucket.
     """
     buckets = texts.select("digest", F.explode("sketches").alias("sketch"))
     leaders = (
@@ -152,7 +154,25 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
         .where("leader < last")
         .select("sketch", "leader")
     )
-    return buckets.join(leaders, "sketch").where("digest > leader").select("digest", "leader").distinct()
+    return buckets.join(leaders, "sketch").select("sketch", "digest", "leader")
+
+
+def pairs_across_classes(buckets: DataFrame, members: DataFrame, turn: int) -> DataFrame:
+    """digest and leader, with their roots, where a bucket's new leader meets texts of other classes.
+
+    ``members`` holds digest and root. Every turn draws other leaders. A bucket of n texts gives at
+    most n - 1 pairs.
+    """
+    classed = buckets.select("sketch", "digest").join(members, "digest")
+    drawn = F.struct(F.xxhash64("digest", "sketch", F.lit(turn)), F.col("digest").alias("leader"), F.col("root").alias("leader_root"))
+    leaders = (
+        classed.groupBy("sketch")
+        .agg(F.min(drawn).alias("drawn"), F.min("root").alias("first"), F.max("root").alias("last"))
+        .where("first < last")
+        .select("sketch", "drawn.leader", "drawn.leader_root")
+    )
+    across = classed.join(leaders, "sketch").where("root != leader_root")
+    return across.select("digest", "leader", "root", "leader_root").distinct()
 
 
 def aligned_pairs(pairs: DataFrame, words: DataFrame) -> DataFrame:
@@ -168,16 +188,25 @@ def aligned_pairs(pairs: DataFrame, words: DataFrame) -> DataFrame:
         pairs.join(words, "digest")
         .join(leaders, "leader")
         .where(similar("words", "leader_words"))
-        .select("digest", "leader")
+        .select(*pairs.columns)
     )
 
 
 def packed_words(text: str) -> Column:
-    """The upper halves of the word hashes: four bytes a word are enough to compare two texts."""
+    """Struct of a text's digest and the upper halves of its word hashes.
+
+    Four bytes a word are enough to compare two texts.
+    """
 
-    @F.pandas_udf("binary")
-    def pack(texts: pd.Series) -> pd.Series:
-        return pd.Series([(word_hashes(t) >> np.uint64(32)).astype("<u4").tobytes() for t in texts])
+    @F.pandas_udf("digest binary, words binary")
+    def pack(texts: pd.Series) -> pd.DataFrame:
+        hashed = [word_hashes(t) for t in texts]
+        return pd.DataFrame(
+            {
+                "digest": [digest(t, w) for t, w in zip(texts, hashed)],
+                "words": [(w >> np.uint64(32)).astype("<u4").tobytes() for w in hashed],
+            }
+        )
 
     return pack(text)
 
@@ -213,6 +242,34 @@ def connected(spark: SparkSession, links: DataFrame) -> DataFrame:
         roots = step.select("digest", "root")
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def linked_texts(spark: SparkSession, buckets: DataFrame, words: DataFrame) -> DataFrame:
+    """digest and root of every text in ``buckets``; texts of one class have the same root."""
+    pairs = buckets.where("digest > leader").select("digest", "leader").distinct()
+    roots = connected(spark, aligned_pairs(pairs, words))
+    texts = buckets.select("digest").distinct().join(roots, "digest", "left")
+    members = written(texts.select("digest", F.coalesce("root", "digest").alias("root")), "members")
+    turn = 0
+    while True:
+        turn += 1
+        links = written(aligned_pairs(pairs_across_classes(buckets, members, turn), words), "links_across")
+        if links.isEmpty():
+            return members
+        joined = connected(
+            spark,
+            links.select(
+                F.greatest("root", "leader_root").alias("digest"), F.least("root", "leader_root").alias("leader")
+            ).distinct(),
+        ).select(F.col("digest").alias("root"), F.col("root").alias("joined"))
+        members = members.join(joined, "root", "left").select("digest", F.coalesce("joined", "root").alias("root"))
+        members = written(members, "members")
+
+
 def duplicate_classes(
     spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -222,25 +279,20 @@ def duplicate_classes(
     class; texts without any word are copies only if they are equal. Other columns are not read.
     Pairs with a similarity near the threshold may be missed where they share no sketch.
     """
-    path = work_path(spark, "sketches")
-    sketched(docs, doc_id, text).write.parquet(path)
-    rows = spark.read.parquet(path)
+    rows = written(sketched(docs, doc_id, text), "sketches")
     texts = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("sketches").alias("sketches"))
-    pairs_path = work_path(spark, "pairs")
-    candidate_pairs(texts).write.parquet(pairs_path)
-    pairs = spark.read.parquet(pairs_path)
+    buckets = written(shared_buckets(texts), "buckets")
 
-    in_pairs = pairs.select("digest").union(pairs.select("leader")).distinct()
-    readers = texts.select("digest", "doc_id").join(in_pairs, "digest").where("doc_id is not null")
-    words = (
+    readers = texts.select("digest", "doc_id").join(buckets.select("digest").distinct(), "digest").where("doc_id is not null")
+    found = (
         docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
         .where("text is not null")
         .join(readers, "doc_id")
-        .select("digest", packed_words("text").alias("words"))
+        .select("digest", packed_words("text").alias("packed"))
     )
-    words_path = work_path(spark, "words")
-    words.write.parquet(words_path)
-    roots = connected(spark, aligned_pairs(pairs, spark.read.parquet(words_path)))
+    # A doc_id may stand for several texts; only the one with the digest is meant.
+    words = written(found, "words").where("packed.digest = digest").select("digest", "packed.words")
+    roots = linked_texts(spark, buckets, words)
 
     classed = rows.join(roots, "digest", "left").select("doc_id", F.coalesce("root", "digest").alias("root"))
     classes = classed.groupBy("root").agg(F.min("doc_id").alias("class_id"))
@@ -256,8 +308,6 @@ def one_of_each(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Rows that repeat a doc_id count as one document. Rows without a doc_id can't be told apart and
     all stay.
     """
-    path = work_path(spark, "classes")
-    duplicate_classes(spark, docs).write.parquet(path)
-    kept = spark.read.parquet(path).where("doc_id = class_id").select("doc_id")
+    kept = written(duplicate_classes(spark, docs), "classes").where("doc_id = class_id").select("doc_id")
     known = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return known.select(docs.columns).unionByName(docs.where("doc_id is null"))

@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 
 from laterisk.llm.languages import fit_languages, language_of
 from laterisk.llm.mixing import mixed_sources, repeated
-from laterisk.llm.near_duplicates import aligned_share, duplicate_classes, longest_rise, one_of_each
+from laterisk.llm.near_duplicates import aligned_share, duplicate_classes, linked_texts, longest_rise, one_of_each
 from laterisk.llm.sharding import shuffled_shards
 from laterisk.llm.toxicity import fit_toxicity, toxicity_score
 from laterisk.llm.words import word_hashes
@@ -92,3 +92,25 @@ def test_languages_of_held_out_texts(spark):
     assert found[90].lang_pred == found[91].lang_pred == "und"
     none = language_of(spark, fit_languages(docs.limit(0)))
     assert {r[0].lang_pred for r in docs.select(none).collect()} == {"und"}
+
+
+def test_slow_drift_stays_one_class(spark):
+    # Each text differs from the one before in a few words, and the last shares none with the first.
+    chain = [words(9, 120)]
+    for i in range(1, 41):
+        chain.append([*chain[-1][:], *words(100 + i, 3)][3:])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(chain)], "doc_id long, text string")
+    assert not set(chain[0]) & set(chain[-1])
+    assert {r.class_id for r in duplicate_classes(spark, docs).collect()} == {0}
+
+
+def test_second_leader_links_what_the_first_does_not(spark):
+    # All share a bucket, but the leader is like none of the others.
+    base = words(5, 100)
+    texts = {b"a": words(6, 100), b"b": base, b"c": [*base[:-3], *words(7, 3)], b"d": words(8, 100)}
+    pack = lambda t: bytearray((word_hashes(" ".join(t)) >> 32).astype("<u4").tobytes())
+    table = spark.createDataFrame([(bytearray(d), pack(t)) for d, t in texts.items()], "digest binary, words binary")
+    rows = [(sketch, bytearray(d), bytearray(b"a")) for sketch in range(20) for d in texts]
+    buckets = spark.createDataFrame(rows, "sketch long, digest binary, leader binary")
+    found = {bytes(r.digest): bytes(r.root) for r in linked_texts(spark, buckets, table).collect()}
+    assert found == {b"a": b"a", b"b": b"b", b"c": b"b", b"d": b"d"}

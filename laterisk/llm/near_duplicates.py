@@ -4,8 +4,7 @@ Each text becomes windows of five words, labelled with how often the window stoo
 keeps the two windows with the lowest hashes, in the order of the text, so that equal sketches point
 to texts that agree in words and in their order. The texts that share a sketch are a bucket. Each is
 aligned with one text of the bucket, its leader; aligned texts are linked, and linked texts form a
-class. Where a bucket still holds several classes, they are aligned with another leader, until that
-finds no link.
+class. Where a bucket still holds several classes, they are aligned with another leader.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from laterisk.session import work_path
 WINDOW_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 20
+MORE_LEADERS = 1  # leaders after the first in buckets of several classes
 
 _SEEDS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64))
 _FACTORS = mixed(_SEEDS) | np.uint64(1)
@@ -249,17 +249,19 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 def linked_texts(spark: SparkSession, buckets: DataFrame, words: DataFrame) -> DataFrame:
-    """digest and root of every text in ``buckets``; texts of one class have the same root."""
+    """digest and root of every text in ``buckets``; texts of one class have the same root.
+
+    Two like texts may both be unlike the first leader of a bucket. The next one links nearly all of
+    these; each further leader costs a pass over the buckets for very few links.
+    """
     pairs = buckets.where("digest > leader").select("digest", "leader").distinct()
     roots = connected(spark, aligned_pairs(pairs, words))
     texts = buckets.select("digest").distinct().join(roots, "digest", "left")
     members = written(texts.select("digest", F.coalesce("root", "digest").alias("root")), "members")
-    turn = 0
-    while True:
-        turn += 1
+    for turn in range(MORE_LEADERS):
         links = written(aligned_pairs(pairs_across_classes(buckets, members, turn), words), "links_across")
         if links.isEmpty():
-            return members
+            break
         joined = connected(
             spark,
             links.select(
@@ -268,6 +270,7 @@ def linked_texts(spark: SparkSession, buckets: DataFrame, words: DataFrame) -> D
         ).select(F.col("digest").alias("root"), F.col("root").alias("joined"))
         members = members.join(joined, "root", "left").select("digest", F.coalesce("joined", "root").alias("root"))
         members = written(members, "members")
+    return members
 
 
 def duplicate_classes(

@@ -2,8 +2,10 @@
 
 Each text becomes windows of five words, labelled with how often the window stood before. A sketch
 keeps the two windows with the lowest hashes, in the order of the text, so that equal sketches point
-to texts that agree in words and in their order. Texts that share a sketch with the first text of
-its bucket are aligned with it; aligned texts are linked, and linked texts form a class.
+to texts that agree in words and in their order. The texts that share a sketch are a bucket. Each is
+aligned with the first text of its bucket; aligned texts are linked, and linked texts form a class.
+Where a bucket still holds several classes, all its texts of different classes are compared, so that
+like texts of one bucket always end in one class.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from laterisk.session import work_path
 WINDOW_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 20
+BLOCK_WORDS = 1 << 20  # about as many words of a bucket are compared with each other in one go
 
 _SEEDS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64))
 _FACTORS = mixed(_SEEDS) | np.uint64(1)
@@ -122,37 +125,38 @@ def digest(text: str, words: np.ndarray) -> bytes:
 
 
 def sketched(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """doc_id, digest and sketches of every document with a text."""
+    """doc_id, digest, n_words and sketches of every document with a text."""
 
-    @F.pandas_udf("digest binary, sketches array<long>")
+    @F.pandas_udf("digest binary, n_words int, sketches array<long>")
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             words = [word_hashes(t) for t in texts]
             yield pd.DataFrame(
                 {
                     "digest": [digest(t, w) for t, w in zip(texts, words)],
+                    "n_words": [len(w) for w in words],
                     "sketches": [order_sketches(labelled_windows(w)) for w in words],
                 }
             )
 
     some = docs.where(F.col(text).isNotNull()).select(F.col(doc_id).alias("doc_id"), sketch(text).alias("s"))
-    return some.select("doc_id", "s.digest", "s.sketches")
+    return some.select("doc_id", "s.*")
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (digest, leader): each text beside the first text of every bucket it is in.
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """sketch, digest, n_words and leader of every text in a bucket of several, but for the leader.
 
-    The leader is the lowest digest under a sketch, found by a plain aggregation. So a bucket of n
-    texts gives n - 1 pairs, and no task has to hold it.
+    The leader is the lowest digest under a sketch, found by a plain aggregation, so no task has to
+    hold a bucket.
     """
-    buckets = texts.select("digest", F.explode("sketches").alias("sketch"))
+    buckets = texts.select("digest", "n_words", F.explode("sketches").alias("sketch"))
     leaders = (
         buckets.groupBy("sketch")
         .agg(F.min("digest").alias("leader"), F.max("digest").alias("last"))
         .where("leader < last")
         .select("sketch", "leader")
     )
-    return buckets.join(leaders, "sketch").where("digest > leader").select("digest", "leader").distinct()
+    return buckets.join(leaders, "sketch").where("digest > leader").select("sketch", "digest", "n_words", "leader")
 
 
 def aligned_pairs(pairs: DataFrame, words: DataFrame) -> DataFrame:
@@ -160,8 +164,7 @@ def aligned_pairs(pairs: DataFrame, words: DataFrame) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        unpack = lambda x: np.frombuffer(x, "<u4").astype(np.uint64)
-        return pd.Series([aligned_share(unpack(x), unpack(y)) >= SIMILARITY for x, y in zip(a, b)])
+        return pd.Series([aligned_share(unpacked(x), unpacked(y)) >= SIMILARITY for x, y in zip(a, b)])
 
     leaders = words.select(F.col("digest").alias("leader"), F.col("words").alias("leader_words"))
     return (
@@ -182,6 +185,10 @@ def packed_words(text: str) -> Column:
     return pack(text)
 
 
+def unpacked(words: bytes) -> np.ndarray:
+    return np.frombuffer(words, "<u4").astype(np.uint64)
+
+
 def connected(spark: SparkSession, links: DataFrame) -> DataFrame:
     """digest and root of every linked text; linked texts share the lowest digest as root.
 
@@ -213,6 +220,104 @@ def connected(spark: SparkSession, links: DataFrame) -> DataFrame:
         roots = step.select("digest", "root")
 
 
+def unsettled_blocks(buckets: DataFrame, roots: DataFrame, block_words: int) -> DataFrame:
+    """digest and root of texts to compare, by ``block``: any two texts of one bucket that are in
+    different classes and near enough in length meet in a block.
+
+    A text is in the group of its length and in that of the next one, as like texts are at most one
+    apart. Large groups are cut into parts, and each two parts are a block. Groups of the same texts
+    count once. Texts shorter than a window have no near copies.
+    """
+    length = F.floor(F.log("n_words") / -np.log(SIMILARITY))
+    placed = (
+        buckets.where(F.col("n_words") >= WINDOW_WORDS)
+        .join(roots, "digest", "left")
+        .select("sketch", "digest", "n_words", F.coalesce("root", "digest").alias("root"), length.alias("length"))
+        .withColumn("group", F.explode(F.array(F.col("length"), F.col("length") + 1)))
+    )
+    groups = (
+        placed.groupBy("sketch", "group")
+        .agg(
+            F.min("root").alias("first"),
+            F.max("root").alias("last"),
+            F.max("length").alias("longest"),
+            F.sum("n_words").alias("words"),
+            F.count("*").alias("n"),
+            F.bit_xor(F.xxhash64("digest")).alias("texts"),
+        )
+        .where("first < last and longest = group")
+        .groupBy("texts", "n", "words")
+        .agg(F.min(F.struct("sketch", "group")).alias("g"))
+        .select("g.*", F.ceil(F.col("words") / block_words).cast("int").alias("parts"))
+    )
+    part = F.pmod(F.xxhash64("digest"), F.col("parts")).cast("int")
+    return (
+        placed.join(groups, ["sketch", "group"])
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select("digest", "root", F.struct("sketch", "group", F.least(part, "other").alias("a"), F.greatest(part, "other").alias("b")).alias("block"))
+    )
+
+
+def links_in_block(texts: pd.DataFrame) -> pd.DataFrame:
+    """Links (digest, leader) between the roots of classes that hold like texts.
+
+    ``texts`` has root and packed words. One text is held against all others at once: the words of the
+    others in windows that it has too, in any order, are at least as many as the aligned ones. Only
+    where they are enough are two texts aligned.
+    """
+    texts = texts.sort_values("root")
+    roots = texts.root.tolist()
+    words = [unpacked(x) for x in texts.words]
+    sizes = np.array([len(w) for w in words])
+    starts = np.r_[0, np.cumsum(sizes)]
+    slots = np.full(starts[-1], 1 << 20)  # this slot stays empty: no window starts at a text's last words
+    for start, w in zip(starts, words):
+        windows = labelled_windows(w)
+        slots[start : start + len(windows)] = windows >> np.uint64(44)
+    present = np.zeros((1 << 20) + 1, bool)
+    joined: dict[bytes, bytes] = {}
+
+    def top(root: bytes) -> bytes:
+        while root in joined:
+            root = joined[root]
+        return root
+
+    after = 0  # the first text of the next class
+    for i, root in enumerate(roots):
+        while after < len(roots) and roots[after] <= root:
+            after += 1
+        if after == len(roots):
+            break
+        own = slots[starts[i] : starts[i + 1] - WINDOW_WORDS + 1]
+        present[own] = True
+        found = present[slots[starts[after] :]]
+        present[own] = False
+        inside = found.copy()
+        for shift in range(1, WINDOW_WORDS):
+            inside[shift:] |= found[:-shift]
+        shared = np.add.reduceat(inside, starts[after:-1] - starts[after], dtype=np.int64)
+        for j in after + np.flatnonzero(shared / np.maximum(sizes[after:], sizes[i]) >= SIMILARITY):
+            low, high = sorted((top(root), top(roots[j])))
+            if low != high and aligned_share(words[i], words[j]) >= SIMILARITY:
+                joined[high] = low
+    return pd.DataFrame({"digest": list(joined), "leader": list(joined.values())})
+
+
+def linked_texts(
+    spark: SparkSession, buckets: DataFrame, words: DataFrame, block_words: int = BLOCK_WORDS
+) -> DataFrame:
+    """digest and root of every linked text; like texts that share a bucket have the same root."""
+    pairs = buckets.select("digest", "leader").distinct()
+    roots = connected(spark, aligned_pairs(pairs, words))
+    blocks = unsettled_blocks(buckets, roots, block_words).join(words, "digest")
+    links = blocks.groupBy("block").applyInPandas(
+        lambda texts: links_in_block(texts[["root", "words"]]), "digest binary, leader binary"
+    )
+    joined = connected(spark, links.distinct()).select(F.col("digest").alias("own"), F.col("root").alias("joined"))
+    known = roots.select("digest", "root").union(joined.select("own", "own")).groupBy("digest").agg(F.min("root").alias("root"))
+    return known.join(joined, F.col("root") == F.col("own"), "left").select("digest", F.coalesce("joined", "root").alias("root"))
+
+
 def duplicate_classes(
     spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -220,19 +325,18 @@ def duplicate_classes(
 
     ``class_id`` is the smallest doc_id of the class. Rows with a null text are each their own
     class; texts without any word are copies only if they are equal. Other columns are not read.
-    Pairs with a similarity near the threshold may be missed where they share no sketch, or where the
-    first text of each bucket they share is unlike one of them.
+    Pairs with a similarity near the threshold may be missed where they share no sketch.
     """
     path = work_path(spark, "sketches")
     sketched(docs, doc_id, text).write.parquet(path)
     rows = spark.read.parquet(path)
-    texts = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("sketches").alias("sketches"))
-    pairs_path = work_path(spark, "pairs")
-    candidate_pairs(texts).write.parquet(pairs_path)
-    pairs = spark.read.parquet(pairs_path)
+    texts = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.first("sketches").alias("sketches"))
+    buckets_path = work_path(spark, "buckets")
+    shared_buckets(texts).write.parquet(buckets_path)
+    buckets = spark.read.parquet(buckets_path)
 
-    in_pairs = pairs.select("digest").union(pairs.select("leader")).distinct()
-    readers = texts.select("digest", "doc_id").join(in_pairs, "digest").where("doc_id is not null")
+    in_buckets = buckets.select("digest").union(buckets.select("leader")).distinct()
+    readers = texts.select("digest", "doc_id").join(in_buckets, "digest").where("doc_id is not null")
     words = (
         docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
         .where("text is not null")
@@ -241,7 +345,7 @@ def duplicate_classes(
     )
     words_path = work_path(spark, "words")
     words.write.parquet(words_path)
-    roots = connected(spark, aligned_pairs(pairs, spark.read.parquet(words_path)))
+    roots = linked_texts(spark, buckets, spark.read.parquet(words_path))
 
     classed = rows.join(roots, "digest", "left").select("doc_id", F.coalesce("root", "digest").alias("root"))
     classes = classed.groupBy("root").agg(F.min("doc_id").alias("class_id"))

@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 
 from laterisk.llm.languages import fit_languages, language_of
 from laterisk.llm.mixing import mixed_sources, repeated
-from laterisk.llm.near_duplicates import aligned_share, duplicate_classes, longest_rise, one_of_each
+from laterisk.llm.near_duplicates import aligned_share, duplicate_classes, linked_texts, longest_rise, one_of_each
 from laterisk.llm.sharding import shuffled_shards
 from laterisk.llm.toxicity import fit_toxicity, toxicity_score
 from laterisk.llm.words import word_hashes
@@ -102,3 +102,18 @@ def test_slow_drift_stays_one_class(spark):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(chain)], "doc_id long, text string")
     assert not set(chain[0]) & set(chain[-1])
     assert {r.class_id for r in duplicate_classes(spark, docs).collect()} == {0}
+
+
+def test_like_texts_of_a_bucket_are_linked_whatever_its_leader(spark):
+    # All share one bucket, and its leader is like none of the others; each pair of near copies is alone.
+    texts = {b"a": words(6, 100)}
+    for i in range(12):
+        base = words(20 + i, 100 + 9 * i)
+        texts[b"b%02d" % i], texts[b"c%02d" % (i * 5 % 12)] = base, [*base[:-3], *words(50 + i, 3)]
+    pack = lambda t: bytearray((word_hashes(" ".join(t)) >> 32).astype("<u4").tobytes())
+    table = spark.createDataFrame([(bytearray(d), pack(t)) for d, t in texts.items()], "digest binary, words binary")
+    rows = [(1, bytearray(d), len(t), bytearray(b"a")) for d, t in texts.items() if d != b"a"]
+    buckets = spark.createDataFrame(rows, "sketch long, digest binary, n_words int, leader binary")
+    for block_words in (1 << 20, 300):
+        found = {bytes(r.digest): bytes(r.root) for r in linked_texts(spark, buckets, table, block_words).collect()}
+        assert found == {d: b"b%02d" % i for i in range(12) for d in (b"b%02d" % i, b"c%02d" % (i * 5 % 12))}

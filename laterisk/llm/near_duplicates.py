@@ -125,7 +125,10 @@ def digest(text: str, words: np.ndarray) -> bytes:
 
 
 def sketched(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """doc_id, digest, n_words and sketches of every document with a text."""
+    """doc_id, text_hash, digest, n_words and sketches of every document with a text.
+
+    A doc_id may stand for several texts; with ``text_hash`` beside it, one text is meant.
+    """
 
     @F.pandas_udf("digest binary, n_words int, sketches array<long>")
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -139,8 +142,10 @@ def sketched(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                 }
             )
 
-    some = docs.where(F.col(text).isNotNull()).select(F.col(doc_id).alias("doc_id"), sketch(text).alias("s"))
-    return some.select("doc_id", "s.*")
+    some = docs.where(F.col(text).isNotNull()).select(
+        F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), sketch(text).alias("s")
+    )
+    return some.select("doc_id", "text_hash", "s.*")
 
 
 def shared_buckets(texts: DataFrame) -> DataFrame:
@@ -318,36 +323,43 @@ def linked_texts(
     return known.join(joined, F.col("root") == F.col("own"), "left").select("digest", F.coalesce("joined", "root").alias("root"))
 
 
-def duplicate_classes(
-    spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """doc_id and class_id of every row; a class holds exact and near copies of each other.
-
-    ``class_id`` is the smallest doc_id of the class. Rows with a null text are each their own
-    class; texts without any word are copies only if they are equal. Other columns are not read.
-    Pairs with a similarity near the threshold may be missed where they share no sketch.
-    """
+def classed_texts(spark: SparkSession, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """doc_id, text_hash and root of every row with a text; exact and near copies have the same root."""
     path = work_path(spark, "sketches")
     sketched(docs, doc_id, text).write.parquet(path)
     rows = spark.read.parquet(path)
-    texts = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.first("sketches").alias("sketches"))
+    named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))
+    texts = rows.groupBy("digest").agg(
+        F.min(named).alias("name"), F.first("n_words").alias("n_words"), F.first("sketches").alias("sketches")
+    )
     buckets_path = work_path(spark, "buckets")
     shared_buckets(texts).write.parquet(buckets_path)
     buckets = spark.read.parquet(buckets_path)
 
     in_buckets = buckets.select("digest").union(buckets.select("leader")).distinct()
-    readers = texts.select("digest", "doc_id").join(in_buckets, "digest").where("doc_id is not null")
+    readers = texts.join(in_buckets, "digest").where("name is not null").select("digest", "name.*")
     words = (
-        docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+        docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
         .where("text is not null")
-        .join(readers, "doc_id")
+        .join(readers, ["doc_id", "text_hash"])
         .select("digest", packed_words("text").alias("words"))
     )
     words_path = work_path(spark, "words")
     words.write.parquet(words_path)
     roots = linked_texts(spark, buckets, spark.read.parquet(words_path))
+    return rows.join(roots, "digest", "left").select("doc_id", "text_hash", F.coalesce("root", "digest").alias("root"))
+
 
-    classed = rows.join(roots, "digest", "left").select("doc_id", F.coalesce("root", "digest").alias("root"))
+def duplicate_classes(
+    spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """doc_id and class_id of every row; a class holds exact and near copies of each other.
+
+    ``class_id`` is the smallest doc_id of the class. Rows with a null text are each their own
+    class; texts without any word are copies only if they are equal. Other columns are not read.
+    Pairs with a similarity near the threshold may be missed where they share no sketch.
+    """
+    classed = classed_texts(spark, docs, doc_id, text)
     classes = classed.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     without = docs.where(F.col(text).isNull()).select(
         F.col(doc_id).alias("doc_id"), F.col(doc_id).alias("class_id")
@@ -358,11 +370,15 @@ def duplicate_classes(
 def one_of_each(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents without near copies: of each class the one with the smallest doc_id stays.
 
-    Rows that repeat a doc_id count as one document. Rows without a doc_id can't be told apart and
-    all stay.
+    Rows that repeat a doc_id and its text count as one document; different texts under one doc_id are
+    different documents. Rows without a doc_id can't be told apart and all stay.
     """
     path = work_path(spark, "classes")
-    duplicate_classes(spark, docs).write.parquet(path)
-    kept = spark.read.parquet(path).where("doc_id = class_id").select("doc_id")
-    known = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    classed_texts(spark, docs, "doc_id", "text").write.parquet(path)
+    first = F.min(F.struct("doc_id", "text_hash")).alias("first")
+    kept = spark.read.parquet(path).where("doc_id is not null").groupBy("root").agg(first).select("first.*")
+    kept = kept.union(docs.where("text is null").select("doc_id", F.xxhash64("text")))
+    kept = kept.toDF("kept_id", "kept_hash")
+    same = (docs["doc_id"] == kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["kept_hash"])
+    known = docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
     return known.select(docs.columns).unionByName(docs.where("doc_id is null"))

@@ -1,6 +1,8 @@
 import random
 from collections import Counter, defaultdict
 
+from pyspark.sql import Row
+
 from laterisk.llm.languages import fit_languages, language_of
 from laterisk.llm.mixing import mixed_sources, repeated
 from laterisk.llm.near_duplicates import aligned_share, duplicate_classes, linked_texts, longest_rise, one_of_each
@@ -59,6 +61,14 @@ def test_one_document_of_each_class_stays(spark):
     assert sorted(str(r.doc_id) for r in one_of_each(spark, docs).collect()) == ["1", "3", "None"]
 
 
+def test_different_texts_under_one_id_all_stay(spark):
+    base = words(1, 100)
+    texts = [(1, base), (1, words(2, 100)), (2, words(3, 100)), (3, [*base[:-2], "other"]), (1, base)]
+    rows = [(i, " ".join(t)) for i, t in texts] + [(1, None), (1, None)]
+    found = one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, found)) == sorted(str(Row(doc_id=i, text=t)) for i, t in {*rows} - {rows[3]})
+
+
 def test_alignment_follows_order():
     a, b = (word_hashes(" ".join(words(s, 100))) for s in (1, 2))
     assert aligned_share(a, a) == 1 and aligned_share(a, b) == 0

@@ -14,9 +14,10 @@ from laterisk.llm.languages import fit_languages, language_of
 from laterisk.llm.mixing import mixed_sources
 from laterisk.llm.near_duplicates import duplicate_classes
 from laterisk.llm.projected_neighbours import approximate_neighbours
-from laterisk.llm.sharding import shuffled_shards
+from laterisk.llm.sharding import read_shards, shuffled_shards, write_shards
 from laterisk.llm.token_counts import with_token_counts
 from laterisk.llm.toxicity import THRESHOLD, fit_toxicity, toxicity_score
+from laterisk.session import work_path
 
 N_SHARDS = 8
 
@@ -46,9 +47,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shard and slot of each document in a random order over eight even shards."""
+    """Writes the documents in a random order as eight even shards; shard and slot of each, read from them."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    return shuffled_shards(spark, docs, N_SHARDS).select(
+    shards = shuffled_shards(spark, docs, N_SHARDS)
+    path = work_path(spark, "shards")
+    write_shards(shards, path)
+    return read_shards(spark, path, shards.schema).select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),

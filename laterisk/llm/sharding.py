@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BUCKET_BYTES = 64 * 2**20
 SEED = 7
@@ -63,5 +64,10 @@ def shuffled_shards(
 
 
 def write_shards(shards: DataFrame, path: str) -> None:
-    """Writes one folder per shard; files hold whole buckets in slot order. Fails if path exists."""
-    shards.write.partitionBy("shard").parquet(path)
+    """Writes one folder per shard, each file in slot order. Fails if path exists."""
+    shards.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of written shards; ``schema`` is theirs, as a table without rows has no file to tell it."""
+    return spark.read.schema(schema).parquet(path)

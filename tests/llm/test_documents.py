@@ -6,7 +6,8 @@ from pyspark.sql import Row
 from laterisk.llm.languages import fit_languages, language_of
 from laterisk.llm.mixing import mixed_sources, repeated
 from laterisk.llm.near_duplicates import aligned_share, duplicate_classes, linked_texts, longest_rise, one_of_each
-from laterisk.llm.sharding import shuffled_shards
+from laterisk.llm.sharding import read_shards, shuffled_shards, write_shards
+from laterisk.llm.queries import document_shards
 from laterisk.llm.toxicity import fit_toxicity, toxicity_score
 from laterisk.llm.words import word_hashes
 
@@ -30,6 +31,24 @@ def test_shards_hold_every_row_once(spark):
     assert shuffled_shards(spark, spark.createDataFrame([], SCHEMA), 8).count() == 0
 
 
+def test_written_shards_are_what_the_query_reads(spark, tmp_path):
+    docs = spark.createDataFrame([(i, None if i % 9 == 0 else f"t{i}") for i in range(101)], "doc_id long, text string")
+    shards = shuffled_shards(spark, docs, 8)
+    write_shards(shards, str(tmp_path / "shards"))
+    assert {p.name for p in (tmp_path / "shards").glob("shard=*")} == {f"shard={i}" for i in range(8)}
+    for file in (tmp_path / "shards").glob("shard=*/*.parquet"):
+        slots = [r.slot for r in spark.read.parquet(str(file)).coalesce(1).collect()]
+        assert slots == sorted(slots)
+    back = read_shards(spark, str(tmp_path / "shards"), shards.schema)
+    assert sorted(map(str, back.select(shards.columns).collect())) == sorted(map(str, shards.collect()))
+
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = document_shards(spark, str(tmp_path))
+    assert found.count() == 101 and all("/shards-" in f and "/shard=" in f for f in found.inputFiles())
+    docs.limit(0).write.parquet(str(tmp_path / "none" / "documents.parquet"))
+    assert document_shards(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, " ".join(words(i, i % 7)), [None, "a", "b", "c"][min(i % 11, 3)], "old") for i in range(300)]
     docs = spark.createDataFrame(rows, SCHEMA)

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from laterisk.llm import bpe
 from laterisk.llm.bit_sliced_search import highest_products
+from laterisk.llm.importance_sampling import importance_draw
 from laterisk.llm.languages import fit_languages, language_of
 from laterisk.llm.mixing import mixed_sources
 from laterisk.llm.near_duplicates import duplicate_classes
 from laterisk.llm.projected_neighbours import approximate_neighbours
+from laterisk.llm.quality_rules import with_verdict
+from laterisk.llm.ranked_search import ranked_documents
 from laterisk.llm.sharding import read_shards, shuffled_shards, write_shards
 from laterisk.llm.token_counts import with_token_counts
 from laterisk.llm.toxicity import THRESHOLD, fit_toxicity, toxicity_score
@@ -105,3 +108,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     languages = fit_languages(docs.where(~held_out()))
     found = docs.select("doc_id", held_out().alias("held_out"), language_of(spark, languages).alias("found"))
     return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def benchmark_like_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight, score and rank of each document in a draw of documents that resemble the benchmark."""
+    docs, target = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    return importance_draw(spark, docs, target).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of each document, and whether it passes the quality rules."""
+    found = with_verdict(table(spark, data_dir, "documents").select("doc_id", "text"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return found.select("doc_id", *counts, "base_failed", "kept")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return ranked_documents(spark, table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

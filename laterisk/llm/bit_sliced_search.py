@@ -23,7 +23,7 @@ class BitSlices:
     def __init__(self, rows: np.ndarray):
         self.n = len(rows)
         above = (rows - rows.min(axis=0)).astype(np.uint64)
-        self.bits = int(above.max()).bit_length()
+        self.bits = max(1, int(above.max()).bit_length())  # equal rows need a bit too
         slices = np.array([[bitmap(c >> np.uint64(b) & np.uint64(1)) for b in range(self.bits)] for c in above.T])
         slices = slices.reshape(rows.shape[1], self.bits, -1)
         # For negative factors: 2 ** bits - 1 less the component is the complement of its bits.
@@ -109,7 +109,8 @@ def highest_products(spark: SparkSession, vectors: DataFrame, is_query: Column,
     """query_id, rank, vec_id and integer inner product (score) of the k highest rows, exactly.
 
     Queries are the rows where ``is_query`` holds. Vectors that are null, empty or not finite take no
-    part. Components must stay below 2 ** 20 in size, so that scores fit 64 bits.
+    part. Components must stay below 2 ** 20 in size, so that scores fit 64 bits. Rows that share a
+    vec_id count one by one, but none finds another; an empty table gives an empty result.
     """
     some = vectors.select("vec_id", "embedding").where("vec_id is not null").where(complete("embedding"))
     return nearest_rows(

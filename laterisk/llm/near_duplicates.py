@@ -343,6 +343,8 @@ def classed_texts(spark: SparkSession, docs: DataFrame, doc_id: str, text: str)
         .where("text is not null")
         .join(readers, ["doc_id", "text_hash"])
         .select("digest", packed_words("text").alias("words"))
+        .groupBy("digest")  # rows may repeat
+        .agg(F.first("words").alias("words"))
     )
     words_path = work_path(spark, "words")
     words.write.parquet(words_path)

@@ -87,7 +87,8 @@ def approximate_neighbours(spark: SparkSession, vectors: DataFrame, is_query: Co
     """query_id, rank, vec_id and Euclidean distance (score) of about the k nearest rows.
 
     Queries are the rows where ``is_query`` holds. Vectors that are null, empty, zero or not finite
-    take no part. Distances are exact; a true neighbour is missed with a small chance.
+    take no part. Distances are exact; a true neighbour is missed with a small chance. Rows that share a
+    vec_id count one by one, but none finds another; an empty table gives an empty result.
     """
     some = vectors.select("vec_id", "embedding").where(
         "vec_id is not null"

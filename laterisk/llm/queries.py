@@ -35,18 +35,20 @@ def held_out() -> Column:
 
 
 def encoded(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Token ids of each document as little-endian 32-bit numbers, with their count and digests."""
     coded = bpe.with_token_ids(spark, docs.select("doc_id", "text"), bpe.default_ranks_path())
     return coded.select(
         "doc_id",
         bpe.n_tokens("token_ids").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
     )
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of each document, with digests of its ids and of the bytes they decode to."""
-    return encoded(spark, table(spark, data_dir, "documents"))
+    return encoded(spark, table(spark, data_dir, "documents")).drop("token_ids")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

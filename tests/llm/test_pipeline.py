@@ -1,6 +1,9 @@
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from laterisk.llm import bpe
 
 LABELS = "doc_id long, quality int, toxic int"
 # Made-up documents: "vile" marks the toxic ones. The last column's name is one that stages use inside.
@@ -39,3 +42,18 @@ def test_all_stages_in_turn(spark, folder):
     found = {r.doc_id: r.n_tokens for r in corpus_pipeline.run(spark, folder).collect()}
     assert found[106] > 50_000 - 1 and None in found
     assert not {100, 101, 103} & set(found)  # no letters, so no language
+
+
+def test_documents_stay_if_no_language_is_known(spark, folder):
+    docs = spark.createDataFrame(documents(), SCHEMA).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.drop_unknown_language(spark, docs, folder)
+    assert docs.count() - kept.count() == 4  # those without letters
+
+
+def test_token_ids_decode_to_the_texts(spark, folder):
+    docs = spark.createDataFrame(documents(), SCHEMA).where("doc_id is not null").distinct()
+    by_id = {i: b for b, i in bpe.read_ranks(bpe.default_ranks_path()).items()}
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    for r in corpus_pipeline.encode(spark, docs, folder).collect():
+        ids = np.frombuffer(r.token_ids, "<u4").tolist()
+        assert len(ids) == r.n_tokens and b"".join(by_id[i] for i in ids).decode() == texts[r.doc_id]

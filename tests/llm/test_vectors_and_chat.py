@@ -38,15 +38,29 @@ def test_neighbours_are_found(spark):
     assert approximate_neighbours(spark, table.limit(0), F.lit(True)).count() == 0
 
 
+def best_products(data, q, k):
+    """Ids and scores of the k highest rows of (id, vector) but for those with id q."""
+    whole = [(i, np.floor(64 * np.array(v)).astype(int)) for i, v in data]
+    own = next(v for i, v in whole if i == q)
+    return sorted(((i, int(v @ own)) for i, v in whole if i != q and len(v) == len(own)), key=lambda r: (-r[1], r[0]))[:k]
+
+
 def test_products_are_exact(spark):
     data, table = vectors(spark)
     found = by_query(highest_products(spark, table, F.col("vec_id") % 50 == 0, 20))
-    whole = np.floor(64 * data).astype(int)
-    for q in range(0, 600, 50):
-        score = whole @ whole[q]
-        best = [i for i in np.lexsort((np.arange(600), -score)) if i != q][:20]
-        assert [i for i, _ in found[q]][:19] == best[:19] or q == 0 or 904 in dict(found[q])
-        assert [s for _, s in found[q]][:19] == score[best][:19].tolist()
+    rows = [*enumerate(data), (904, [0.0] * 16)]
+    assert found == {q: best_products(rows, q, 20) for q in range(0, 600, 50)}
+
+
+def test_products_of_few_or_equal_vectors(spark):
+    some = np.random.default_rng(2).standard_normal((20, 4)).astype("f4").tolist()
+    for data in ([], [[0.5, 1.0]], [[0.5, 1.0]] * 30, [[0.0, 0.0]] * 3, some):
+        rows = list(enumerate(data))
+        table = spark.createDataFrame([(i, v, 0) for i, v in rows], SCHEMA)
+        # The last row lies alone in a part of its own.
+        parts = table.where(F.col("vec_id") < len(rows) - 1).coalesce(1).union(table.where(F.col("vec_id") == len(rows) - 1))
+        found = by_query(highest_products(spark, parts, F.lit(True), 5))
+        assert found == {i: best_products(rows, i, 5) for i, _ in rows if len(rows) > 1}
 
 
 def test_chat_reads_back(spark):

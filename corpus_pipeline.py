@@ -7,12 +7,14 @@ Each stage works on all that the one before it kept, and is written before the n
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from laterisk.llm.languages import UNKNOWN, fit_languages, language_of
 from laterisk.llm.mixing import mixed_sources, repeated
 from laterisk.llm.near_duplicates import one_of_each
 from laterisk.llm.queries import encoded, held_out, table
 from laterisk.llm.toxicity import THRESHOLD, fit_toxicity, toxicity_score
+from laterisk.operators.joins import materialize
 from laterisk.session import work_path
 
 
@@ -23,8 +25,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in one of the languages of the table; texts without letters go."""
-    languages = fit_languages(docs.where(~held_out()))
+    """Documents whose language can be told; texts without letters go.
+
+    If the table names no language, none can be told apart and every text with letters stays.
+    """
+    languages = materialize(fit_languages(docs.where(~held_out())))
+    if languages.isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language_of(spark, languages).lang_pred != UNKNOWN)
 
 
@@ -44,7 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token count and digests of each document of the mix."""
+    """Token ids of each document of the mix, with their count and digests."""
     return encoded(spark, docs)
 
 

@@ -108,18 +108,18 @@ def term_input(term: Term, columns: list[str]) -> Column:
 
 
 def term_z(term: Term, x: Column) -> Column:
-    """The standardised input; 0 for a term without a center, which adds nothing."""
+    """The standardised input; 0, which adds nothing, for a term without a center and for an input
+    that is missing and has no fill."""
     if term.center is None:
         return F.lit(0.0)
-    return (x - F.lit(float(term.center))) / F.lit(term.divisor)
+    return F.coalesce((x - F.lit(float(term.center))) / F.lit(term.divisor), F.lit(0.0))
 
 
 def margin(model: LinearModel, columns: list[str]) -> Column:
-    """Intercept plus the weighted standardised inputs; a term whose input and fill are both
-    missing contributes nothing (its product is null and is skipped, as a SQL sum would)."""
+    """Intercept plus the weighted standardised inputs."""
     total = F.lit(float(model.intercept))
     for t in model.terms:
-        total = total + F.coalesce(F.lit(float(t.weight)) * term_z(t, term_input(t, columns)), F.lit(0.0))
+        total = total + F.lit(float(t.weight)) * term_z(t, term_input(t, columns))
     return total
 
 

@@ -103,7 +103,6 @@ TEXT_INPUTS_SQL = [
     "origin_city",
     "destination_city",
     "logistics_company",
-    "delivery_status",
     "origin_region",
     "dest_region",
 ]
@@ -144,12 +143,11 @@ terms AS (SELECT DISTINCT ON (term) term, weight, center, scale, fill FROM model
 icpt AS (SELECT coalesce(sum(weight), 0) AS b FROM (SELECT DISTINCT ON (term) weight FROM model_weights
           WHERE model_version = (SELECT model_version FROM latest) AND term = '(intercept)' ORDER BY term)),
 xz AS (
-  SELECT f.upload_id, f.line_no, w.term, w.weight, {_x_sql()} AS x,
-         coalesce(w.center, 0) AS center, CASE WHEN w.scale IS NULL OR w.scale = 0 THEN 1 ELSE w.scale END AS divisor
-  FROM feats f CROSS JOIN terms w
+  SELECT *, coalesce((x - center) / CASE WHEN scale IS NULL OR scale = 0 THEN 1 ELSE scale END, 0) AS z
+  FROM (SELECT f.upload_id, f.line_no, w.term, w.weight, w.center, w.scale, {_x_sql()} AS x FROM feats f CROSS JOIN terms w)
 ),
 margins AS (
-  SELECT upload_id, line_no, (SELECT b FROM icpt) + sum(weight * (x - center) / divisor) AS margin FROM xz GROUP BY upload_id, line_no
+  SELECT upload_id, line_no, (SELECT b FROM icpt) + sum(weight * z) AS margin FROM xz GROUP BY upload_id, line_no
 ),
 scored AS (
   SELECT f.*, (SELECT model_version FROM latest) AS model_version, m.margin,
@@ -256,7 +254,7 @@ def aligned_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ALIGNED_FEATURES_SQL = f"""
 WITH {SCORED_CTES}
-SELECT upload_id, line_no, term, x, (x - center) / divisor AS z FROM xz
+SELECT upload_id, line_no, term, x, z FROM xz
 """
 
 
@@ -577,10 +575,10 @@ def linear_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONTRIB_CTE = """
-means AS (SELECT term, avg((x - center) / divisor) AS m FROM xz GROUP BY term),
+means AS (SELECT term, avg(z) AS m FROM xz GROUP BY term),
 base AS (SELECT (SELECT b FROM icpt) + sum(t.weight * means.m) AS base FROM means JOIN terms t USING (term)),
 contrib AS (
-  SELECT xz.upload_id, xz.line_no, xz.term, xz.weight * ((xz.x - xz.center) / xz.divisor - means.m) AS contribution,
+  SELECT xz.upload_id, xz.line_no, xz.term, xz.weight * (xz.z - means.m) AS contribution,
          (SELECT base FROM base) AS base
   FROM xz JOIN means USING (term)
 )"""

@@ -17,7 +17,7 @@ from laterisk.operators.products import product_stats, row_medians
 from laterisk.operators.quantiles import medians_frame
 from laterisk.plans.features import ALL_FEATURE_CTES, fitted_vocabularies, training_features
 from laterisk.plans.history import city_dimension, current_materialized
-from laterisk.plans.saved_model import load_winner, save_winner, score_lines
+from laterisk.plans.saved_model import explain_lines, load_winner, save_winner, score_lines, with_probability
 from laterisk.plans.scoring import good_lines
 from laterisk.session import work_path
 from laterisk.sources import governance_json, tables
@@ -37,11 +37,16 @@ def standardised_history(spark: SparkSession, data_dir: str, columns: list[str])
     return feats.select("shipment_id", "is_delayed", *scaling.scaled_columns(medians, scaler, columns))
 
 
-def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coefficients of the class-balanced L2 logistic regression on the 12 numeric features."""
+def logistic_fit(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Coefficients of the class-balanced L2 logistic regression on the 12 numeric features.
+
+    The fitted model is written as a version of the fitted state, and its terms are read from there.
+    """
     data = standardised_history(spark, data_dir, LOGISTIC_FEATURES)
     model = models.fit_logistic(data, LOGISTIC_FEATURES)
-    return models.logistic_terms(model, LOGISTIC_FEATURES, spark)
+    state_dir = state_dir or work_path(spark, "logistic-state")
+    version = state_io.save_state(spark, {"terms": models.logistic_terms(model, LOGISTIC_FEATURES, spark)}, state_dir, model)
+    return state_io.load_version(spark, state_dir, version, ["terms"])["terms"]
 
 
 def boosted_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,29 +236,43 @@ def retrain_and_score(spark: SparkSession, data_dir: str, trees: int = BOOSTED_T
     )
 
 
-def _boosted_on_uploads(spark: SparkSession, data_dir: str):
-    """GBT (base features) fitted on the training rows, and upload lines prepared the same way."""
+LINE_KEYS = ["upload_id", "line_no"]
+
+
+def explain_saved_model(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, trees: int = BOOSTED_TREES
+) -> DataFrame:
+    """Contribution of every input to each good upload line's log-odds of delay under the saved winner.
+
+    ``state_dir`` is the state of a training run; without it, one is run first.
+    """
+    if state_dir is None:
+        output = work_path(spark, "trained")
+        train_delay_model(spark, data_dir, output, trees)
+        state_dir = os.path.join(output, "state")
+    return explain_lines(good_lines(spark, data_dir), *load_winner(spark, state_dir), LINE_KEYS)
+
+
+def _boosted_state(spark: SparkSession, data_dir: str) -> str:
+    """State folder of a boosted model of the base features, fitted on the training rows."""
     pre, train, _ = prepared(spark, data_dir, geo=False)
-    model = models.fit_boosted(train, pre.columns, trees=BOOSTED_TREES)
-    feats = preprocess.transform(pre, good_lines(spark, data_dir), keys=["upload_id", "line_no"])
-    data = materialize(models.assemble(feats, pre.columns))
-    return model, pre, data
+    state_dir = work_path(spark, "boosted-state")
+    save_winner(spark, "XGB_Base", False, models.fit_boosted(train, pre.columns, trees=BOOSTED_TREES), pre, state_dir)
+    return state_dir
 
 
-def model_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upload lines scored by the boosted-tree candidate trained on the training split."""
-    model, _, data = _boosted_on_uploads(spark, data_dir)
-    out = model.transform(data)
-    return out.select(
-        "upload_id",
-        "line_no",
-        F.lit("XGB_Base").alias("model"),
-        vector_to_array("probability")[1].alias("pred_prob"),
-        (vector_to_array("probability")[1] >= 0.5).cast("int").alias("pred_delayed"),
-    )
+def model_score(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Upload lines scored by a saved model, by default a boosted one trained on the history first."""
+    winner = load_winner(spark, state_dir or _boosted_state(spark, data_dir))
+    return score_lines(good_lines(spark, data_dir), *winner, LINE_KEYS).withColumnRenamed("model_name", "model")
+
 
+def tree_contributions(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Exact Shapley contribution of every feature to a saved boosted model's margin, per line.
 
-def tree_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact Shapley contribution of every feature to the boosted model's margin, per line."""
-    model, pre, data = _boosted_on_uploads(spark, data_dir)
-    return treeshap.contributions(data, model, pre.features, ["upload_id", "line_no"])
+    Without ``state_dir``, a boosted model is trained on the history first.
+    """
+    name, pre, model = load_winner(spark, state_dir or _boosted_state(spark, data_dir))
+    if not name.startswith("XGB"):
+        raise ValueError(f"the saved model {name} has no trees")
+    return treeshap.contributions(with_probability(good_lines(spark, data_dir), pre, model, LINE_KEYS), model, pre.features, LINE_KEYS)

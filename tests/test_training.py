@@ -36,6 +36,15 @@ def test_logistic_fit_matches_newton_solution(spark, sf001):
         assert abs(got[k] - want[k]) <= max(1e-4 * abs(want[k]), 1e-6), (k, got[k], want[k])
 
 
+def test_logistic_fit_writes_its_model(spark, sf0001, tmp_path):
+    from pyspark.ml.classification import LogisticRegressionModel
+
+    found = {r.term: r.coefficient for r in T.logistic_fit(spark, sf0001, str(tmp_path)).collect()}
+    (version,) = (tmp_path / "versions").iterdir()
+    model = LogisticRegressionModel.load(str(version / "model"))
+    assert found == {"(intercept)": model.intercept, **dict(zip(T.LOGISTIC_FEATURES, model.coefficients.toArray()))}
+
+
 def test_fitted_state_roundtrip_counts(spark, sf001):
     from tests.oracle import assert_same
 
@@ -75,3 +84,10 @@ def test_saved_winner_scores_like_the_model_in_memory(spark, sf0001, tmp_path):
         got = {tuple(r[:2]): r["pred_prob"] for r in M.score_lines(lines, *loaded, keys).collect()}
         assert loaded[0] == name and got.keys() == want.keys() and len(want) == 1960
         assert all(abs(got[k] - p) < 1e-9 for k, p in want.items())
+
+        found = T.explain_saved_model(spark, sf0001, str(tmp_path / name)).toPandas()
+        assert not found.duplicated(["upload_id", "line_no", "feature"]).any() and found["base"].nunique() == 1
+        per_line = found.groupby(keys).agg(sum=("contribution", "sum"), base=("base", "first"), p=("pred_prob", "first"), n=("feature", "size"))
+        assert set(per_line.n) == {len(pre.features)} and not found.isna().any().any()
+        assert {k: p for k, p in per_line.p.items()} == got
+        assert (np.log(per_line.p / (1 - per_line.p)) - per_line.base - per_line["sum"]).abs().max() < 1e-6

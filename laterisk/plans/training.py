@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laterisk.functions import columns as C
-from laterisk.operators import encoding, metrics, models, preprocess, scaling, split, treeshap, uploads
+from laterisk.operators import encoding, forward, metrics, models, preprocess, scaling, split, treeshap, uploads
 from laterisk.operators import governance as G
 from laterisk.operators.history import with_labels
 from laterisk.operators.joins import collect_bounded, materialize
 from laterisk.operators.products import product_stats, row_medians
 from laterisk.operators.quantiles import medians_frame
 from laterisk.plans.features import ALL_FEATURE_CTES, fitted_vocabularies, training_features
-from laterisk.plans.history import city_dimension, current_materialized
+from laterisk.plans.history import city_dimension, current, current_materialized
 from laterisk.plans.saved_model import explain_lines, load_winner, save_winner, score_lines, with_probability
 from laterisk.plans.scoring import good_lines
 from laterisk.session import work_path
@@ -253,6 +253,11 @@ def explain_saved_model(
     return explain_lines(good_lines(spark, data_dir), *load_winner(spark, state_dir), LINE_KEYS)
 
 
+def forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quarter, how well the logistic model of all earlier shipments ranks those of the quarter."""
+    return forward.forward_backtest(current(spark, data_dir))
+
+
 def _boosted_state(spark: SparkSession, data_dir: str) -> str:
     """State folder of a boosted model of the base features, fitted on the training rows."""
     pre, train, _ = prepared(spark, data_dir, geo=False)

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from laterisk.llm.bit_sliced_search import highest_products
 from laterisk.llm.chat import Template, escaped, formatted_conversations, read_conversations, unescaped
-from laterisk.llm.projected_neighbours import approximate_neighbours
+from laterisk.llm.projected_neighbours import ProjectedSearch, approximate_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -38,6 +38,24 @@ def test_neighbours_are_found(spark):
     assert approximate_neighbours(spark, table.limit(0), F.lit(True)).count() == 0
 
 
+def test_index_spares_most_distances():
+    rng = np.random.default_rng(6)
+    rows = rng.standard_normal((300, 32))[rng.integers(0, 300, 20_000)] + 0.3 * rng.standard_normal((20_000, 32))
+    ids = np.arange(len(rows))
+    search, hits = ProjectedSearch(), 0
+    # Two blocks in turn: the second only adds rows that beat the best of the first.
+    parts = [search(ids[half], rows[half], ids[:40], rows[:40], 10) for half in (slice(0, 10_000), slice(10_000, None))]
+    query, found, score = map(np.concatenate, zip(*parts))
+    for q in range(40):
+        distance = np.sqrt(((rows - rows[q]) ** 2).sum(axis=1))
+        distance[q] = np.inf
+        own = query == q
+        assert np.allclose(score[own], distance[found[own]])
+        best = found[own][np.lexsort((found[own], score[own]))[:10]]
+        hits += len(set(best.tolist()) & set(np.argsort(distance)[:10].tolist()))
+    assert hits >= 0.9 * 400 and search.verified < 0.5 * 40 * len(rows)
+
+
 def best_products(data, q, k):
     """Ids and scores of the k highest rows of (id, vector) but for those with id q."""
     whole = [(i, np.floor(64 * np.array(v)).astype(int)) for i, v in data]

@@ -121,15 +121,15 @@ def prepared(spark: SparkSession, data_dir: str, geo: bool, rows: DataFrame | No
     return pre, materialize(preprocess.transform(pre, train)), materialize(preprocess.transform(pre, test))
 
 
-def _fit(kind: str, data: DataFrame, features: list[str], trees: int):
+def _fit(kind: str, train: DataFrame, pre: preprocess.Preprocessor, trees: int):
+    """(model, its preprocessor). Trees read numbers and category codes, not the indicators."""
     if kind == "logistic":
-        return models.fit_logistic(data, features)
-    return models.fit_boosted(data, features, trees=trees)
+        return models.fit_logistic(train), pre
+    return models.fit_boosted(preprocess.numeric_part(train, pre), trees=trees), pre.numeric_only()
 
 
-def _positive_probability(model, data: DataFrame, features: list[str]) -> DataFrame:
-    out = model.transform(models.assemble(data, features))
-    return out.select("shipment_id", "is_delayed", vector_to_array("probability")[1].alias("pred_prob"))
+def _positive_probability(model, data: DataFrame) -> DataFrame:
+    return model.transform(data).select("shipment_id", "is_delayed", vector_to_array("probability")[1].alias("pred_prob"))
 
 
 def candidate_scores(spark: SparkSession, data_dir: str, trees: int = BOOSTED_TREES):
@@ -141,9 +141,9 @@ def candidate_scores(spark: SparkSession, data_dir: str, trees: int = BOOSTED_TR
         for name, kind, g in CANDIDATES:
             if g != geo:
                 continue
-            model = _fit(kind, train, pre.columns, trees)
-            fitted[name] = (model, pre)
-            scored.append(_positive_probability(model, test, pre.columns).withColumn("candidate", F.lit(name)))
+            fitted[name] = model, own = _fit(kind, train, pre, trees)
+            rows_of = test if own is pre else preprocess.numeric_part(test, pre)
+            scored.append(_positive_probability(model, rows_of).withColumn("candidate", F.lit(name)))
     all_scores = scored[0]
     for s in scored[1:]:
         all_scores = all_scores.unionByName(s)
@@ -182,14 +182,14 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         pre, train, test = prepared(spark, data_dir, geo, rows)
         variant = "geo" if geo else "base"
         for frame, in_test in ((train, False), (test, True)):
-            vec = models.assemble(frame, pre.columns)
+            centred = F.transform(vector_to_array("features"), lambda x, i: x - F.get(F.lit(pre.means), i))
             parts.append(
-                vec.select(
+                frame.select(
                     "shipment_id",
                     F.lit(variant).alias("variant"),
                     F.lit(in_test).alias("in_test"),
                     "is_delayed",
-                    vector_to_array("features").alias("features"),
+                    centred.alias("features"),
                 )
             )
     out = parts[0]
@@ -262,7 +262,7 @@ def _boosted_state(spark: SparkSession, data_dir: str) -> str:
     """State folder of a boosted model of the base features, fitted on the training rows."""
     pre, train, _ = prepared(spark, data_dir, geo=False)
     state_dir = work_path(spark, "boosted-state")
-    save_winner(spark, "XGB_Base", False, models.fit_boosted(train, pre.columns, trees=BOOSTED_TREES), pre, state_dir)
+    save_winner(spark, "XGB_Base", False, *_fit("boosted", train, pre, BOOSTED_TREES), state_dir)
     return state_dir
 
 

@@ -76,7 +76,7 @@ def test_saved_winner_scores_like_the_model_in_memory(spark, sf0001, tmp_path):
     rows = T.split_rows(spark, sf0001)
     for name, kind, geo in (("LR_Geo", "logistic", True), ("XGB_Base", "boosted", False)):
         pre, train, _ = T.prepared(spark, sf0001, geo, rows)
-        model = T._fit(kind, train, pre.columns, trees=2)
+        model, pre = T._fit(kind, train, pre, trees=2)
         M.save_winner(spark, name, geo, model, pre, str(tmp_path / name))
         loaded = M.load_winner(spark, str(tmp_path / name))
         keys = ["upload_id", "line_no"]

@@ -2,12 +2,13 @@
 
 A model version is a small table of terms (intercept, numeric features, ``column=value``
 indicators) with weights, centring, scaling and fill values. The term table is collected under a
-size bound and compiled into one native expression per version:
+size bound. A version's numeric terms become one native expression, and its indicators one small
+lookup table per text column:
 
     margin = intercept + Σ weight · (x − center) / scale,   pred_prob = 1 / (1 + e^−margin)
 
-so scoring is a narrow projection fused into whole-stage code generation — no join of lines to
-terms, no per-row Python, no shuffle.
+so scoring is a projection over broadcast lookups — no join of lines to terms, no per-row Python, no
+shuffle of the lines.
 """
 
 from __future__ import annotations
@@ -115,12 +116,32 @@ def term_z(term: Term, x: Column) -> Column:
     return F.coalesce((x - F.lit(float(term.center))) / F.lit(term.divisor), F.lit(0.0))
 
 
-def margin(model: LinearModel, columns: list[str]) -> Column:
-    """Intercept plus the weighted standardised inputs."""
-    total = F.lit(float(model.intercept))
-    for t in model.terms:
-        total = total + F.lit(float(t.weight)) * term_z(t, term_input(t, columns))
-    return total
+def with_margins(df: DataFrame, models: list[LinearModel]) -> DataFrame:
+    """Add ``_margins``: intercept plus weighted standardised inputs under each model, in order.
+
+    Numeric terms are added up in one expression. The weights of a text column's values are a small
+    table that is looked up by value, so the plan grows with the columns, not with the terms.
+    """
+    fixed = [F.lit(0.0)] * len(models)
+    effects: dict[str, dict[str, list[float]]] = {}
+    for k, model in enumerate(models):
+        constant, numbers = float(model.intercept), []
+        for t in model.terms:
+            if "=" not in t.name:
+                numbers.append(F.lit(float(t.weight)) * term_z(t, term_input(t, df.columns)))
+            elif t.center is not None:
+                constant -= t.weight * t.center / t.divisor
+                column, value = t.name.split("=", 1)
+                if column in df.columns and column in TEXT_TERM_INPUTS:
+                    effects.setdefault(column, {}).setdefault(value, [0.0] * len(models))[k] += t.weight / t.divisor
+        fixed[k] = sum(numbers, F.lit(constant))
+    out = df
+    for column, by_value in effects.items():
+        # At most one row per model term, so the table is small enough for every executor.
+        lookup = df.sparkSession.createDataFrame(list(by_value.items()), f"_value_{column} string, _effects_{column} array<double>")
+        out = out.join(F.broadcast(lookup), F.col(column) == F.col(f"_value_{column}"), "left")
+    margins = [sum((F.coalesce(F.get(f"_effects_{c}", F.lit(k)), F.lit(0.0)) for c in effects), total) for k, total in enumerate(fixed)]
+    return out.select(*df.columns, F.array(*margins).alias("_margins"))
 
 
 def with_model_inputs(typed: DataFrame, stats: DataFrame, cities: DataFrame) -> DataFrame:
@@ -134,20 +155,20 @@ def with_model_inputs(typed: DataFrame, stats: DataFrame, cities: DataFrame) ->
 
 def score(df: DataFrame, model: LinearModel, threshold: float = 0.5) -> DataFrame:
     """Add model_version, margin, pred_prob and pred_delayed (pred_prob >= threshold)."""
-    m = margin(model, df.columns)
-    return df.select("*", F.lit(model.version).alias("model_version"), m.alias("margin")).select(
-        "*",
-        C.sigmoid(F.col("margin")).alias("pred_prob"),
-    ).withColumn("pred_delayed", C.classify("pred_prob", threshold))
+    scored = with_margins(df, [model]).withColumn("model_version", F.lit(model.version)).withColumn("margin", F.col("_margins")[0])
+    return (
+        scored.drop("_margins")
+        .withColumn("pred_prob", C.sigmoid(F.col("margin")))
+        .withColumn("pred_delayed", C.classify("pred_prob", threshold))
+    )
 
 
 def score_all_versions(df: DataFrame, models: dict[str, LinearModel], threshold: float = 0.5) -> DataFrame:
     """One row per input row and version (a narrow explode of per-version margins)."""
-    cols = df.columns
-    per_version = F.array(
-        *[F.struct(F.lit(v).alias("model_version"), margin(m, cols).alias("margin")) for v, m in sorted(models.items())]
-    )
-    out = df.select("*", F.explode(per_version).alias("_v")).select("*", "_v.model_version", "_v.margin").drop("_v")
+    versions = sorted(models)
+    known = with_margins(df, [models[v] for v in versions])
+    each = F.arrays_zip(F.lit(versions).alias("model_version"), F.col("_margins").alias("margin"))
+    out = known.select(*df.columns, F.inline(each))
     return out.withColumn("pred_prob", C.sigmoid(F.col("margin"))).withColumn(
         "pred_delayed", C.classify("pred_prob", threshold)
     )

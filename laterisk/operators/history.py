@@ -7,7 +7,7 @@ one row per shipment, the latest load winning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laterisk.functions import columns as C
@@ -20,16 +20,21 @@ from laterisk.sources.schemas import SHIPMENT_COLUMNS
 _PRECEDENCE = ["loaded_at", "delivery_status", "actual_delivery_date"]
 
 
+def latest_load() -> Column:
+    """Aggregate: the load that decides the current row, as a struct of every column but shipment_id."""
+    rest = [c for c in SHIPMENT_COLUMNS if c not in _PRECEDENCE and c != "shipment_id"]
+    return F.max(F.struct(*_PRECEDENCE, *rest))
+
+
 def current_shipments(history: DataFrame) -> DataFrame:
     """One current row per shipment_id with ``versions`` = number of distinct loaded rows.
 
     One shuffle by shipment serves both steps: exact repeats collapse, then the greatest load of
     each shipment is kept with ``max(struct)``.
     """
-    rest = [c for c in SHIPMENT_COLUMNS if c not in _PRECEDENCE and c != "shipment_id"]
     distinct_rows = history.select(*SHIPMENT_COLUMNS).repartition("shipment_id").dropDuplicates()
     merged = distinct_rows.groupBy("shipment_id").agg(
-        F.max(F.struct(*_PRECEDENCE, *rest)).alias("_r"),
+        latest_load().alias("_r"),
         F.count(F.lit(1)).alias("versions"),
     )
     return merged.select(

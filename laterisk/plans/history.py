@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laterisk.operators import cities, history, products
+from laterisk.operators import cities, history, point_in_time, products
 from laterisk.operators.joins import materialize
 from laterisk.operators.quantiles import medians_frame
 from laterisk.sources import tables
@@ -35,17 +35,19 @@ def fitted_product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB text of the current-shipment merge, reused by the other reference queries.
-CURRENT_CTE = """
-current AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, count(*) OVER (PARTITION BY shipment_id) AS versions,
-           row_number() OVER (PARTITION BY shipment_id
-             ORDER BY loaded_at DESC, delivery_status DESC NULLS LAST,
+LOAD_ORDER = """loaded_at DESC, delivery_status DESC NULLS LAST,
                       actual_delivery_date DESC NULLS LAST, product_id DESC NULLS LAST,
                       supplier_name DESC NULLS LAST, origin_city DESC NULLS LAST,
                       destination_city DESC NULLS LAST, ship_date DESC NULLS LAST,
                       expected_delivery_date DESC NULLS LAST, quantity DESC NULLS LAST,
-                      shipping_cost_ngn DESC NULLS LAST, logistics_company DESC NULLS LAST) AS rn
+                      shipping_cost_ngn DESC NULLS LAST, logistics_company DESC NULLS LAST"""
+
+CURRENT_CTE = f"""
+current AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, count(*) OVER (PARTITION BY shipment_id) AS versions,
+           row_number() OVER (PARTITION BY shipment_id
+             ORDER BY {LOAD_ORDER}) AS rn
     FROM (SELECT DISTINCT * FROM shipments)
   ) WHERE rn = 1
 )"""
@@ -229,3 +231,30 @@ med AS (SELECT {', '.join(f'median(CAST({c} AS DOUBLE)) AS {c}' for c in product
 SELECT j.shipment_id, {', '.join(f'coalesce(CAST(j.{c} AS DOUBLE), med.{c}) AS {c}' for c in products.PRODUCT_FEATURES)}
 FROM joined j, med
 """
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows whose product statistics hold only what was known before the shipment left."""
+    return point_in_time.point_in_time_features(tables.read_shipments(spark, data_dir))
+
+
+POINT_IN_TIME_FEATURES_SQL = f"""
+WITH {CURRENT_CTE},
+days AS (SELECT DISTINCT ship_date AS day FROM current WHERE ship_date IS NOT NULL),
+known AS (
+  SELECT day, shipment_id, product_id, quantity, shipping_cost_ngn, delivery_status,
+    date_diff('day', ship_date, expected_delivery_date) AS planned_delay
+  FROM days JOIN (SELECT DISTINCT * FROM shipments) ON loaded_at < day
+  QUALIFY row_number() OVER (PARTITION BY day, shipment_id ORDER BY {LOAD_ORDER}) = 1
+)
+SELECT c.shipment_id, c.ship_date,
+  count(k.quantity) AS product_freq,
+  avg(CAST(k.quantity AS DOUBLE)) AS product_avg_qty,
+  avg(k.shipping_cost_ngn) AS product_avg_cost,
+  avg(CAST(k.planned_delay AS DOUBLE)) AS product_avg_planned_delay,
+  avg(CAST(coalesce(k.delivery_status = 'delayed', false) AS INTEGER)) FILTER (WHERE k.shipment_id IS NOT NULL) AS product_delay_rate,
+  any_value(CAST(coalesce(c.delivery_status = 'delayed', false) AS INTEGER)) AS is_delayed
+FROM current c LEFT JOIN known k ON k.day = c.ship_date AND k.product_id = c.product_id AND k.shipment_id <> c.shipment_id
+WHERE c.ship_date IS NOT NULL
+GROUP BY c.shipment_id, c.ship_date
+"""

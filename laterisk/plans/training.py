@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laterisk.functions import columns as C
-from laterisk.operators import encoding, forward, metrics, models, preprocess, scaling, split, treeshap, uploads
+from laterisk.operators import encoding, forward, metrics, models, preprocess, publishing, scaling, split, treeshap, uploads
 from laterisk.operators import governance as G
 from laterisk.operators.history import with_labels
 from laterisk.operators.joins import collect_bounded, materialize
@@ -100,6 +100,25 @@ UNION ALL SELECT 'feature_columns', {len(scaling.BASE_FEATURES)}
 """
 
 
+def publish_linear_model(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Terms of the base logistic model, published as the newest model version.
+
+    The scoring state in ``state_dir`` gets a new version with this model beside those published
+    before: the ones of its newest version or, if it has none, of ``data_dir``. Batch and streaming
+    scorers take the newest model of the state.
+    """
+    state_dir = state_dir or work_path(spark, "scoring-state")
+    try:
+        published = state_io.load_state(spark, state_dir, ["model_weights"])["model_weights"]
+    except FileNotFoundError:
+        published = tables.read_model_weights(spark, data_dir)
+    model = publishing.new_version(current_materialized(spark, data_dir), published)
+    state = fitted_state(spark, data_dir) | {"model_weights": published.unionByName(model)}
+    version = state_io.save_state(spark, state, state_dir)
+    weights = state_io.load_version(spark, state_dir, version, ["model_weights"])["model_weights"]
+    return weights.where(F.col("model_version") == model.first()["model_version"])
+
+
 # ---------------------------------------------------------------- candidates and the training run
 
 CANDIDATES = [("LR_Base", "logistic", False), ("LR_Geo", "logistic", True), ("XGB_Base", "boosted", False), ("XGB_Geo", "boosted", True)]

@@ -48,6 +48,12 @@ def test_exact_medians_against_numpy_with_forced_passes(spark):
     assert got["c"] is None
 
 
+def test_whole_numbers_and_fractions_are_ranked_together(spark):
+    df = spark.range(1, 101).select("id", (F.col("id") / 8).alias("part"))
+    found, _ = quantiles.select_ranks(df, {"n": F.col("id"), "x": F.col("part")}, {"n": [50], "x": [50]})
+    assert found == {("n", 50): 50, ("x", 50): 6.25}
+
+
 def test_select_ranks_on_hashes(spark):
     rng = random.Random(3)
     vals = [rng.getrandbits(63) - (1 << 62) for _ in range(5000)]

@@ -20,3 +20,9 @@ CASES = [
 @pytest.mark.parametrize("name,fn,sql,keys", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf001, name, fn, sql, keys):
     assert_same(fn(spark, sf001), sql, sf001, keys)
+
+
+def test_current_shipments_take_one_sort(spark, sf0001, capsys):
+    H.current(spark, sf0001).explain()
+    plan = capsys.readouterr().out
+    assert plan.count(" Sort [") == 1 and "SortAggregate" not in plan

@@ -91,3 +91,11 @@ def test_saved_winner_scores_like_the_model_in_memory(spark, sf0001, tmp_path):
         assert set(per_line.n) == {len(pre.features)} and not found.isna().any().any()
         assert {k: p for k, p in per_line.p.items()} == got
         assert (np.log(per_line.p / (1 - per_line.p)) - per_line.base - per_line["sum"]).abs().max() < 1e-6
+
+
+def test_feature_matrix_writes_no_copy_of_its_vectors(spark, sf0001, monkeypatch):
+    written = []
+    write = T.materialize
+    monkeypatch.setattr(T, "materialize", lambda df: written.append(df.columns) or write(df))
+    assert {"variant", "features"} <= set(T.feature_matrix(spark, sf0001).columns)
+    assert written and not any("features" in columns for columns in written)

@@ -180,3 +180,26 @@ def test_running_aggregates_hold_in_any_plan(spark):
     want = {i: (sum(values[: i + 1]), max(values[:i], default=None)) for i in range(60)}
     for frame in (run, run.coalesce(1), run.unionByName(run).distinct()):
         assert {r["k"]: (r["cum_v"], r["prev_max_v"]) for r in frame.collect()} == want
+
+
+def test_approximate_medians_are_values_near_the_middle(spark):
+    # Made-up columns: many different values, few, one and none.
+    n = 200_001
+    df = spark.range(n).select(
+        (F.pow((F.col("id") * 7919) % n, 3.0)).alias("many"),
+        F.when(F.col("id") % 5 > 0, F.col("id") % 3).alias("few"),
+        F.lit(4.5).alias("one"),
+        F.lit(None).cast("double").alias("none"),
+    )
+    found = {r["feature"]: r["median"] for r in quantiles.approx_medians(df, df.columns, accuracy=1000).collect()}
+    rank = round(found["many"] ** (1 / 3))
+    assert found["many"] == float(rank) ** 3 and abs(rank - n // 2) <= n / 1000
+    assert (found["few"], found["one"], found["none"]) == (1.0, 4.5, None)
+
+
+def test_medians_are_ranked_without_sketches_of_whole_columns(spark, monkeypatch):
+    def refused(*_):
+        raise AssertionError("a sketch for each column is slow for many rows")
+
+    monkeypatch.setattr(F, "percentile_approx", refused)
+    assert quantiles.approx_medians(spark.range(9), ["id"]).first()["median"] == 4.0

@@ -161,3 +161,14 @@ def test_texts_that_look_like_marks_or_numbers(spark, tmp_path):
 
     odd = spark.createDataFrame([("12\n",), ("12",)], "q string")
     assert [r[0] for r in odd.select(parsing.integral_is_bad("q")).collect()] == [True, False]
+
+
+def test_predictions_csv_is_written_in_files_of_bounded_size(spark, tmp_path, monkeypatch):
+    from laterisk.sources import predictions_csv as P
+
+    monkeypatch.setattr(P, "RECORDS_PER_FILE", 10)
+    columns = [F.col("id").cast(f.dataType).alias(f.name) for f in P.PREDICTIONS_CSV.fields]
+    P.write_predictions_csv(spark.range(95).coalesce(1).select(*columns), str(tmp_path / "csv"))
+    back = P.read_predictions_csv(spark, str(tmp_path / "csv"))
+    sizes = [r["count"] for r in back.groupBy(F.col("_metadata.file_path")).count().collect()]
+    assert sum(sizes) == 95 and max(sizes) <= 10

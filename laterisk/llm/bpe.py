@@ -11,12 +11,12 @@ from __future__ import annotations
 import base64
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
-REPLAYED_CHARS = 4_000_000  # texts whose new words are merged together
+REPLAYED_CHARS = 2_000_000  # texts whose new words are merged together
 CACHED_WORDS = 300_000  # a cache starts anew beyond this size
 INDEXED_RANKS = 512  # merges indexed at a time
 DECODED_IDS = 1_000_000  # ids decoded at a time
@@ -57,11 +57,11 @@ class Merges:
             if token[:i] in ranks and token[i:] in ranks
         ]
         pairs, merged = np.array(sorted(halves), np.int64).reshape(-1, 2).T
-        self.pairs, self.merged = np.append(pairs, np.iinfo(np.int64).max), np.append(merged, self.end)
-        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.pairs, self.merged = np.append(pairs, np.iinfo(np.int64).max), np.append(merged, self.end).astype(np.int32)
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
 
     def of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = left * (self.end + 1) + right
+        pairs = left * np.int64(self.end + 1) + right
         at = np.searchsorted(self.pairs, pairs)
         return np.where(self.pairs[at] == pairs, self.merged[at], self.end)
 
@@ -75,7 +75,7 @@ def replay_merges(words: list[bytes], merges: Merges) -> list[bytes]:
     token[ends] = end
     after = np.arange(1, len(token) + 1)
     before = np.arange(-1, len(token) - 1)
-    merge = np.append(merges.of(token[:-1], token[1:]), end)  # what each symbol and the next become
+    merge = np.append(merges.of(token[:-1], token[1:]), np.int32(end))  # what each symbol and the next become
     early = []  # places where a merge made an earlier one possible
 
     found = np.flatnonzero(merge < end)
@@ -160,6 +160,19 @@ def merge_alone(word: bytes, ranks: dict[bytes, int]) -> bytes:
         symbols[i : i + 2] = [symbols[i] + symbols[i + 1]]
 
 
+def some_at_a_time(texts: Iterable[str]) -> Iterator[list[str]]:
+    """The texts in lists of about ``REPLAYED_CHARS`` characters; a longer text stays whole."""
+    some, size = [], 0
+    for text in texts:
+        some.append(text)
+        size += len(text)
+        if size >= REPLAYED_CHARS:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
 class Encoder:
     """Encodes texts with a cache of encoded words.
 
@@ -175,15 +188,7 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        ids: list[bytes] = []
-        some, size = [], 0
-        for text in texts:
-            some.append(text)
-            size += len(text)
-            if size > REPLAYED_CHARS:
-                ids += self._encode(some)
-                some, size = [], 0
-        return ids + self._encode(some)
+        return [ids for some in some_at_a_time(texts) for ids in self._encode(some)]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > CACHED_WORDS:
@@ -250,16 +255,21 @@ def with_token_ids(
 
     A null text counts as empty and gives no ids. Columns of these two names are replaced; all
     others stay. ``ranks_path`` is read on the driver and broadcast: a vocabulary has a fixed size.
+    A worker holds the strings and ids of some texts at a time, not those of a whole Arrow batch.
     """
     shared = spark.sparkContext.broadcast(read_ranks(ranks_path))
 
-    @F.pandas_udf("token_ids binary, decoded binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("token_ids binary, decoded binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
         tokens = {rank: token for token, rank in shared.value.items()}
         for texts in batches:
-            ids = encoder.encode([t or "" for t in texts])
-            yield pd.DataFrame({"token_ids": ids, "decoded": [decode_ids(i, tokens) for i in ids]})
+            for some in some_at_a_time(t.as_py() or "" for t in texts):
+                ids = encoder.encode(some)
+                decoded = [decode_ids(i, tokens) for i in ids]
+                yield pa.StructArray.from_arrays(
+                    [pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["token_ids", "decoded"]
+                )
 
     rest = docs.drop("token_ids", "decoded")
     coded = rest.withColumn("_coded", encode(F.col(text)))

@@ -34,6 +34,16 @@ def test_round_trip_keeps_rows_and_other_columns(spark):
     assert bpe.with_token_ids(spark, docs.limit(0), bpe.default_ranks_path()).count() == 0
 
 
+def test_a_batch_of_long_texts_is_encoded_in_parts(spark):
+    texts = [f"{i} " * (bpe.REPLAYED_CHARS // 7) for i in range(10)]
+    parts = list(bpe.some_at_a_time(texts))
+    assert len(parts) > 2 and [t for part in parts for t in part] == texts
+    assert all(sum(map(len, part[:-1])) < bpe.REPLAYED_CHARS for part in parts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = bpe.with_token_ids(spark, docs, bpe.default_ranks_path()).select("doc_id", F.sha2("decoded", 256).alias("d"))
+    assert dict(map(tuple, found.collect())) == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in enumerate(texts)}
+
+
 def test_longest_match_counts_like_plain_search():
     tokens = [b"a", b"b", b"ab", b"abcd", b"bc", b"c", b"cab"]
     pick = random.Random(5).choice

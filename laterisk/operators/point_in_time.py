@@ -24,15 +24,26 @@ EXACT = "decimal(28,6)"
 def known_periods(history: DataFrame) -> DataFrame:
     """Each shipment's current row from the day ``known_from`` up to the day before ``known_until``.
 
-    A load counts from the day after it. The last period has no end.
+    A load counts from the day after it. The last period has no end. It also has, as ``own``, what was
+    known of the shipment on its ship date, if it was loaded before and had the same product. One shuffle
+    by shipment serves all of this.
     """
     next_day = F.date_add(F.to_date("loaded_at"), 1).alias("known_from")
-    days = history.groupBy("shipment_id", next_day).agg(latest_load().alias("load"))
+    days = history.repartition("shipment_id").groupBy("shipment_id", next_day).agg(latest_load().alias("load"))
     by_day = Window.partitionBy("shipment_id").orderBy("known_from")
-    return days.select("shipment_id", "known_from", F.lead("known_from").over(by_day).alias("known_until"), "load.*").select(
+    all_days = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    periods = days.select(
+        "shipment_id", "known_from", F.lead("known_from").over(by_day).alias("known_until"), "load.*",
+        F.last("load.product_id").over(all_days).alias("last_product"), F.last("load.ship_date").over(all_days).alias("left_on"),
+    ).select(
         "shipment_id", "known_from", "known_until", "product_id", "ship_date", "quantity", "shipping_cost_ngn",
-        C.planned_delay().alias("planned_delay"), C.is_delayed().alias("is_delayed"),
+        C.planned_delay().alias("planned_delay"), C.is_delayed().alias("is_delayed"), "last_product", "left_on",
     )
+    as_it_left = F.expr(
+        "shipment_id is not null and product_id = last_product and known_from <= left_on and (known_until is null or known_until > left_on)"
+    )
+    own = F.first(F.when(as_it_left, F.struct(*VALUES)), ignorenulls=True).over(all_days)
+    return periods.withColumn("own", own).withColumn("own", F.when(F.col("known_until").isNull(), F.col("own"))).drop("last_product", "left_on")
 
 
 def product_sums(periods: DataFrame, days: DataFrame) -> DataFrame:
@@ -62,25 +73,17 @@ def point_in_time_features(history: DataFrame) -> DataFrame:
     Without any known shipment of the product, ``product_freq`` is 0 and the other statistics are null.
     """
     periods = materialize(known_periods(history))
-    current = periods.where("known_until is null and ship_date is not null").select("shipment_id", "product_id", "ship_date", "is_delayed")
+    current = periods.where("known_until is null and ship_date is not null").select(
+        "shipment_id", "product_id", "ship_date", "is_delayed", *[F.col(f"own.{c}").alias(f"own_{c}") for c in VALUES]
+    )
     days = current.where("product_id is not null").select("product_id", F.col("ship_date").alias("day")).distinct()
     known = product_sums(periods, days).withColumnsRenamed({"product_id": "known_product", "day": "known_day"})
 
-    # What was known of the shipment itself, if it was loaded before it left, doesn't count.
-    own = periods.select(
-        F.col("shipment_id").alias("own_id"), F.col("product_id").alias("own_product"), "known_from", "known_until",
-        *[F.col(c).alias(f"own_{c}") for c in VALUES],
-    )
-    itself = (
-        (F.col("shipment_id") == F.col("own_id"))
-        & (F.col("product_id") == F.col("own_product"))
-        & (F.col("known_from") <= F.col("ship_date"))
-        & (F.col("known_until").isNull() | (F.col("known_until") > F.col("ship_date")))
-    )
     same_day = (F.col("product_id") == F.col("known_product")) & (F.col("ship_date") == F.col("known_day"))
-    joined = current.join(own, itself, "left").join(known, same_day, "left")
+    joined = current.join(known, same_day, "left")
 
     def others(c: str):
+        # What was known of the shipment itself doesn't count.
         n = F.col(f"n_{c}") - F.col(f"own_{c}").isNotNull().cast("long")
         return F.col(f"sum_{c}") - F.coalesce(F.col(f"own_{c}").try_cast(EXACT), F.lit(0)), n
 

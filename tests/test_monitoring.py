@@ -3,8 +3,10 @@ import random
 import pytest
 
 from laterisk.operators.calibration import calibrated, fit_calibration
+from laterisk.operators.point_in_time import known_periods
 from laterisk.plans import history as H
 from laterisk.plans import monitoring as M
+from laterisk.sources.tables import read_shipments
 from tests.oracle import assert_same
 
 CASES = [
@@ -19,6 +21,11 @@ def test_matches_reference_sql(spark, sf0001, name, fn, sql, keys):
     assert_same(fn(spark, sf0001), sql, sf0001, keys)
 
 
+def test_known_periods_are_found_in_one_shuffle(spark, sf0001):
+    periods = known_periods(read_shipments(spark, sf0001))
+    assert periods._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def nearest_rising(points):
     """score -> value of the nearest non-decreasing function, by its min-max formula."""
     scores = sorted({p for p, _ in points})

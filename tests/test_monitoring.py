@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from laterisk.operators import history
 from laterisk.operators.calibration import calibrated, fit_calibration
 from laterisk.operators.point_in_time import known_periods
 from laterisk.plans import history as H
@@ -62,3 +63,10 @@ def test_calibrated_risk_keeps_the_order_of_scores(spark, sf0001):
     rows = sorted((r.pred_prob, r.calibrated_prob) for r in M.calibrated_risk(spark, sf0001).collect())
     rates = [rate for _, rate in rows]
     assert rates == sorted(rates) and 0 <= rates[0] and rates[-1] <= 1 and rates[0] < rates[-1]
+
+
+def test_calibrated_risk_merges_the_history_once(spark, sf0001, monkeypatch):
+    merged, merge = [], history.current_shipments
+    monkeypatch.setattr(history, "current_shipments", lambda loads: merged.append(loads) or merge(loads))
+    M.calibrated_risk(spark, sf0001)
+    assert len(merged) == 1
